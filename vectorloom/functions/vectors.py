@@ -13,17 +13,19 @@ def dense_from_entries(entries: Column, width: int) -> Column:
 
     Slots must be unique and lie in [0, width); missing slots are 0.0. The
     entries are sorted once and each one emits the zeros of the gap before
-    it, so the cost is linear in the width (no per-slot lookups).
+    it, paired with the previous slot by ``zip_with`` (no lookups, no array
+    re-read inside the lambda), so the cost is linear in the width.
     """
     e = F.array_sort(F.filter(entries, lambda x: x["slot"].isNotNull()))
-    pieces = F.transform(
+    previous = F.concat(F.array(F.lit(-1)), F.transform(e, lambda x: x["slot"]))
+    pieces = F.zip_with(
         e,
-        lambda x, i: F.concat(
-            F.array_repeat(F.lit(0.0), x["slot"] - F.coalesce(F.get(e, i - 1)["slot"], F.lit(-1)) - 1),
-            F.array(x["value"].cast("double")),
+        previous,
+        lambda x, p: F.when(x.isNull(), F.array().cast("array<double>")).otherwise(
+            F.concat(F.array_repeat(F.lit(0.0), x["slot"] - p - 1), F.array(x["value"].cast("double")))
         ),
     )
-    last = F.coalesce(F.get(e, F.size(e) - 1)["slot"], F.lit(-1))
+    last = F.element_at(previous, -1)
     return F.concat(F.flatten(pieces), F.array_repeat(F.lit(0.0), F.lit(width - 1) - last))
 
 

@@ -38,7 +38,7 @@ from vectorloom.operators.text import (
     slot_counts,
     tokens_expr,
 )
-from vectorloom.session import read_table, shared_dir
+from vectorloom.session import materialize, read_table, shared_dir
 from vectorloom.sources.files import csv_sink, persisted_lookup
 
 DEPARTMENT_WIDTH = 1000
@@ -194,8 +194,9 @@ def holdout_report(spark: SparkSession, lines: DataFrame, weights=(0.7, 0.3), se
     report log loss and accuracy on the holdout visits."""
     counts = visit_word_counts(lines).withColumn("__part", part_index(F.col(KEY), list(weights), seed)).persist()
     model = fit_basket_text(spark, counts.where(F.col("__part") == 0))
-    vectors = basket_vectors(counts.drop("__part"), model).withColumn(
-        "__part", part_index(F.col(KEY), list(weights), seed)
+    vectors = materialize(
+        basket_vectors(counts.drop("__part"), model).withColumn("__part", part_index(F.col(KEY), list(weights), seed)),
+        "holdout_vectors",
     ).persist()
     fitted = random_forest(vectors.where(F.col("__part") == 0))
     # Score every visit once; the aggregates below read only holdout rows,
@@ -260,7 +261,7 @@ def basket_scoring_job(spark: SparkSession, data_dir: str, output_path: str | No
     """Fit on all labelled visits, score the unlabelled ones, export the
     38-class probability table as headed CSV."""
     vectors, model = basket_features(spark, read_table(spark, data_dir, "trip_lines"))
-    fitted = random_forest(vectors)
+    fitted = random_forest(materialize(vectors, "visit_vectors").persist())
     to_score = basket_vectors(visit_word_counts(read_table(spark, data_dir, "trip_lines_unlabelled")), model)
     scored = fitted.score(to_score.select(KEY, "features"))
     table = scored.select(

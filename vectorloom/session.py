@@ -83,3 +83,15 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Cuts a long lineage before iterative work (model fits scan their input
+    many times), and survives the loss of executors because the rows live
+    in shared storage rather than in executor memory.
+    """
+    path = fresh_dir(df.sparkSession, "stages", name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
