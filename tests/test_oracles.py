@@ -51,6 +51,7 @@ CASES = [
     (exploration.all_receipt_lines, "all_receipt_lines.sql"),
     (exploration.clicks_with_marker_replaced, "clicks_with_marker_replaced.sql"),
     (raw_export.raw_numbers, "raw_numbers.sql"),
+    (sessions.session_keys_job, "session_keys.sql"),
 ]
 
 

@@ -63,7 +63,7 @@ def bag_from_entries(entries: Column) -> Column:
     Words sort ascending by code point; duplicates are repeated n times. An
     empty list gives ''.
     """
-    ordered = F.array_sort(F.filter(entries, lambda e: e["word"].isNotNull()))
+    ordered = F.sort_array(F.filter(entries, lambda e: e["word"].isNotNull()))
     return F.array_join(
         F.flatten(F.transform(ordered, lambda e: F.array_repeat(e["word"], e["n"].cast("int")))),
         " ",

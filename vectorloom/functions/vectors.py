@@ -16,7 +16,7 @@ def dense_from_entries(entries: Column, width: int) -> Column:
     it, paired with the previous slot by ``zip_with`` (no lookups, no array
     re-read inside the lambda), so the cost is linear in the width.
     """
-    e = F.array_sort(F.filter(entries, lambda x: x["slot"].isNotNull()))
+    e = F.sort_array(F.filter(entries, lambda x: x["slot"].isNotNull()))
     previous = F.concat(F.array(F.lit(-1)), F.transform(e, lambda x: x["slot"]))
     pieces = F.zip_with(
         e,

@@ -56,7 +56,7 @@ PROFILE_ATTRIBUTES = (
 )
 PROFILE_WIDTH = sum(w for _, w in PROFILE_ATTRIBUTES) + SESSION_WIDTH
 
-KIND_ACTION, KIND_ACTION_WO_BUCKET, KIND_DEVICE, KIND_ROW = "a", "b", "d", "n"
+KIND_ACTION, KIND_ACTION_WO_BUCKET, KIND_DEVICE = "a", "b", "d"
 
 
 def clean_actions(sessions: DataFrame, marker: str = UNKNOWN_MARKER, value: str = "-1") -> DataFrame:
@@ -96,21 +96,26 @@ def _entries(kind: str, text) -> F.Column:
 def user_word_counts(sessions: DataFrame) -> DataFrame:
     """``(user_id, kind, word, n)``: the whole click log in bounded form.
 
-    kind 'a' / 'b' are words of the two action bags, 'd' the devices seen,
-    'n' one row-count entry (word ''). The aggregation combines map-side, so
-    its size is bounded by the distinct words per user, not by clicks.
+    kind 'a' / 'b' are words of the two action bags; one 'd' row per user
+    carries the greatest device as the word and the click count as n. Both
+    aggregations combine map-side, so the size is bounded by the distinct
+    words per user, not by clicks.
     """
     tokens = action_tokens(sessions)
     entries = F.concat(
         _entries(KIND_ACTION, F.col("token_a")),
         _entries(KIND_ACTION_WO_BUCKET, F.col("token_b")),
-        F.array(F.struct(F.lit(KIND_DEVICE).alias("kind"), F.col("device_type").alias("word"), F.lit(1).cast("long").alias("n"))),
-        F.array(F.struct(F.lit(KIND_ROW).alias("kind"), F.lit("").alias("word"), F.lit(1).cast("long").alias("n"))),
     )
     exploded = tokens.select("user_id", F.explode(entries).alias("e"))
-    return exploded.groupBy("user_id", F.col("e.kind").alias("kind"), F.col("e.word").alias("word")).agg(
+    words_per_user = exploded.groupBy("user_id", F.col("e.kind").alias("kind"), F.col("e.word").alias("word")).agg(
         F.sum("e.n").alias("n")
     )
+    per_user = sessions.groupBy("user_id").agg(
+        F.lit(KIND_DEVICE).alias("kind"),
+        F.max("device_type").alias("word"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    return words_per_user.unionByName(per_user)
 
 
 def _kind_entries(kind: str):
@@ -118,12 +123,13 @@ def _kind_entries(kind: str):
 
 
 def rollup_from_counts(counts: DataFrame) -> DataFrame:
-    """One row per user from :func:`user_word_counts`."""
+    """One row per user from :func:`user_word_counts` (or a sum of several)."""
+    is_user_row = F.col("kind") == KIND_DEVICE
     return counts.groupBy("user_id").agg(
         bag_from_entries(_kind_entries(KIND_ACTION)).alias("agg_action"),
         bag_from_entries(_kind_entries(KIND_ACTION_WO_BUCKET)).alias("agg_action_wo_buck"),
-        F.max(F.when(F.col("kind") == KIND_DEVICE, F.col("word"))).alias("agg_device_first"),
-        F.sum(F.when(F.col("kind") == KIND_ROW, F.col("n"))).cast("long").alias("count"),
+        F.max(F.when(is_user_row, F.col("word"))).alias("agg_device_first"),
+        F.sum(F.when(is_user_row, F.col("n"))).cast("long").alias("count"),
     )
 
 
@@ -141,7 +147,7 @@ def user_keys(counts: DataFrame) -> DataFrame:
     kind = F.col("kind")
     return counts.groupBy("user_id").agg(
         F.max(F.when(kind == KIND_DEVICE, F.col("word"))).alias("device"),
-        F.sum(F.when(kind == KIND_ROW, F.col("n"))).cast("long").alias("count"),
+        F.sum(F.when(kind == KIND_DEVICE, F.col("n"))).cast("long").alias("count"),
         F.max(F.when(kind == KIND_ACTION, F.col("word"))).alias("last_a"),
         F.max(F.when(kind == KIND_ACTION_WO_BUCKET, F.col("word"))).alias("last_b"),
     )
