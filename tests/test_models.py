@@ -64,3 +64,20 @@ def test_one_vs_rest_learns(spark):
     scored = fitted.score(data).collect()
     assert all(r["predicted_label"] in fitted.labels for r in scored)
     assert sum(r["predicted_label"] == r["label"] for r in scored) / len(scored) > 0.6
+
+
+def test_log_loss_evaluator(spark):
+    from pyspark.ml.linalg import Vectors, VectorUDT
+    from pyspark.sql.types import DoubleType, StructField, StructType
+
+    from vectorloom.operators.metrics import LogLossEvaluator
+
+    df = spark.createDataFrame(
+        [(Vectors.dense([0.5, 0.5]), 0.0), (Vectors.dense([0.25, 0.75]), 1.0), (Vectors.dense([1.0, 0.0]), 1.0)],
+        StructType([StructField("probability", VectorUDT()), StructField("label_index", DoubleType())]),
+    )
+    ev = LogLossEvaluator()
+    assert not ev.isLargerBetter()
+    assert math.isinf(ev.evaluate(df))
+    clipped = LogLossEvaluator(eps=1e-15).evaluate(df)
+    assert abs(clipped - (-math.log(0.5) - math.log(0.75) + 34.538776394910684) / 3) < 1e-9
