@@ -65,3 +65,14 @@ def test_basket_vectors_equal_stock_pipeline(spark, sf001):
         assert ours[visit]["label"] == r["label"]
         np.testing.assert_allclose(ours[visit]["features"].toArray(), r["features"].toArray(), rtol=1e-12, atol=1e-12)
     assert model.n_docs == len(stock)
+
+
+def test_action_bag_tfidf_equals_stock_stages(spark, sf001):
+    from vectorloom.plans import feature_jobs
+
+    for use_idf in (True, False):
+        ours = {r["user_id"]: r["v"].toArray() for r in feature_jobs.action_bag_tfidf(spark, sf001, 2000, use_idf).collect()}
+        stock = {r["user_id"]: r["v"].toArray() for r in feature_jobs.action_bag_tfidf_stock(spark, sf001, 2000, use_idf).collect()}
+        assert set(ours) == set(stock)
+        for k in stock:
+            np.testing.assert_allclose(ours[k], stock[k], rtol=1e-12, atol=1e-12)

@@ -11,7 +11,7 @@ from vectorloom.functions.vectors import vector_entries
 from vectorloom.operators import features, text
 from vectorloom.operators.sampling import random_split
 from vectorloom.plans import baskets, sessions
-from vectorloom.session import read_table
+from vectorloom.session import read_table, spread
 
 
 def _profiles(spark, data_dir):
@@ -77,7 +77,28 @@ def department_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def action_bag_tfidf(spark: SparkSession, data_dir: str, width: int = 2000, use_idf: bool = True) -> DataFrame:
-    """The stock tokenize / hash / IDF stages over the roll-up's action bags."""
+    """TF (or TF-IDF) of each user's action bag at ``width`` slots.
+
+    Equal to tokenising the roll-up's ``agg_action`` text and applying the
+    stock hashing and IDF stages, but computed from per-user word counts, so
+    a user with a very large bag never becomes one huge text.
+    """
+    from vectorloom.functions.vectors import vectors_from_blocks
+    from vectorloom.operators.text import apply_idf, bag_token_counts, idf_weights, slot_counts
+
+    counts = sessions.user_word_counts(spread(read_table(spark, data_dir, "web_sessions"))).persist()
+    keys = sessions.user_keys(counts).persist()
+    n_users = keys.count()
+    words = counts.where(F.col("kind") == sessions.KIND_ACTION).select("user_id", "word", "n")
+    tokens = bag_token_counts(words, ["user_id"], keys.select("user_id", F.col("last_a").alias("last_word")))
+    tf = slot_counts(tokens, ["user_id"], width)
+    if use_idf:
+        tf = apply_idf(tf, idf_weights(spark, tf, n_users, width))
+    return vectors_from_blocks(keys.select("user_id"), ["user_id"], [(tf.withColumnRenamed("tf", "value"), width)], "v")
+
+
+def action_bag_tfidf_stock(spark: SparkSession, data_dir: str, width: int = 2000, use_idf: bool = True) -> DataFrame:
+    """The same through the stock tokenize / hash / IDF stages on the bag text."""
     rollup = sessions.session_rollup_job(spark, data_dir).select("user_id", "agg_action")
     model = text.fit_text_features(rollup, "agg_action", "v", width, use_idf)
     return model.transform(rollup).select("user_id", "v")
