@@ -23,7 +23,7 @@ from vectorloom.functions.scalar import repeat_count, signed_text
 from vectorloom.functions.vectors import vectors_from_blocks
 from vectorloom.operators.features import FREQUENCY_EDGES, bucketize
 from vectorloom.operators.metrics import neg_log
-from vectorloom.operators.models import random_forest
+from vectorloom.operators.models import FIT_ROWS_PER_PARTITION, random_forest
 from vectorloom.operators.relational import (
     filter_not_sentinel,
     filter_present_nonzero,
@@ -197,6 +197,7 @@ def holdout_report(spark: SparkSession, lines: DataFrame, weights=(0.7, 0.3), se
     vectors = materialize(
         basket_vectors(counts.drop("__part"), model).withColumn("__part", part_index(F.col(KEY), list(weights), seed)),
         "holdout_vectors",
+        FIT_ROWS_PER_PARTITION,
     ).persist()
     fitted = random_forest(vectors.where(F.col("__part") == 0))
     # Score every visit once; the aggregates below read only holdout rows,
@@ -261,7 +262,7 @@ def basket_scoring_job(spark: SparkSession, data_dir: str, output_path: str | No
     """Fit on all labelled visits, score the unlabelled ones, export the
     38-class probability table as headed CSV."""
     vectors, model = basket_features(spark, read_table(spark, data_dir, "trip_lines"))
-    fitted = random_forest(materialize(vectors, "visit_vectors").persist())
+    fitted = random_forest(materialize(vectors, "visit_vectors", FIT_ROWS_PER_PARTITION).persist())
     to_score = basket_vectors(visit_word_counts(read_table(spark, data_dir, "trip_lines_unlabelled")), model)
     scored = fitted.score(to_score.select(KEY, "features"))
     table = scored.select(

@@ -85,13 +85,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, rows_per_partition: int | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     Cuts a long lineage before iterative work (model fits scan their input
     many times), and survives the loss of executors because the rows live
-    in shared storage rather than in executor memory.
+    in shared storage rather than in executor memory. With
+    ``rows_per_partition`` the table read back is coalesced to about that
+    many rows per partition: every iteration of a fit runs one task per
+    partition, so a small training set should not be spread thin.
     """
     path = fresh_dir(df.sparkSession, "stages", name)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    back = df.sparkSession.read.parquet(path)
+    if rows_per_partition:
+        rows = back.count()
+        wanted = max(1, -(-rows // rows_per_partition))
+        if wanted < back.rdd.getNumPartitions():
+            back = back.coalesce(wanted)
+    return back
