@@ -38,7 +38,7 @@ from vectorloom.operators.text import (
     slot_counts,
     tokens_expr,
 )
-from vectorloom.session import materialize, read_table, shared_dir
+from vectorloom.session import job_dir, materialize, read_table
 from vectorloom.sources.files import csv_sink, persisted_lookup
 
 DEPARTMENT_WIDTH = 1000
@@ -222,7 +222,7 @@ def holdout_report(spark: SparkSession, lines: DataFrame, weights=(0.7, 0.3), se
 def basket_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled visit vectors; the fitted text model is saved for scoring."""
     vectors, _ = basket_features(
-        spark, read_table(spark, data_dir, "trip_lines"), shared_dir(spark, "basket_text_model")
+        spark, read_table(spark, data_dir, "trip_lines"), job_dir(spark, "basket_text_model", data_dir)
     )
     return vectors.select(KEY, "label", "features")
 
@@ -236,7 +236,7 @@ def basket_features_unlabelled_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def fineline_bucket_map_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Code -> frequency bucket, saved once and reloaded on later runs."""
-    path = path or shared_dir(spark, "fineline_bucket_map")
+    path = path or job_dir(spark, "fineline_bucket_map", data_dir)
     return persisted_lookup(
         spark,
         path,
@@ -270,5 +270,5 @@ def basket_scoring_job(spark: SparkSession, data_dir: str, output_path: str | No
         KEY,
         *class_columns(lambda n: F.try_element_at(F.col("probability_with_label"), F.lit(str(n)))),
     )
-    path = output_path or shared_dir(spark, "basket_scoring")
+    path = output_path or job_dir(spark, "basket_scoring", data_dir)
     return csv_sink(table, path)

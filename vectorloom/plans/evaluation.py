@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vectorloom.operators import metrics, relational
 from vectorloom.plans.baskets import TRIP_CLASSES, class_columns
-from vectorloom.session import read_table, shared_dir
+from vectorloom.session import job_dir, read_table
 from vectorloom.sources.files import joined_line
 
 RUN = ["run_id"]
@@ -127,6 +127,6 @@ def probability_export(spark: SparkSession, data_dir: str, path: str | None = No
     table = probability_table_from_entries(_scores(spark, data_dir)).persist()
     cols = ["visit_number"] + [f"TripType_{n}" for n in TRIP_CLASSES]
     table.select(joined_line(cols, ", ").alias("value")).write.mode("overwrite").text(
-        path or shared_dir(spark, "probability_export")
+        path or job_dir(spark, "probability_export", data_dir)
     )
     return table

@@ -12,7 +12,7 @@ from vectorloom.functions.scalar import repeat_signed_token
 from vectorloom.operators import approximate, relational
 from vectorloom.operators.features import DURATION_EDGES, bucketize, equal_width_buckets
 from vectorloom.plans import baskets, sessions
-from vectorloom.session import read_table, shared_dir, spread
+from vectorloom.session import job_dir, read_table, spread
 from vectorloom.sources.files import csv_sink, parquet_sink, persisted_lookup, text_sink
 
 LINE_ORDER = (
@@ -90,7 +90,7 @@ def signed_department_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_dictionary_lookup(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The department dictionary saved at ``path``, built on first use."""
-    path = path or shared_dir(spark, "department_ordinals")
+    path = path or job_dir(spark, "department_ordinals", data_dir)
     return persisted_lookup(
         spark, path, lambda: relational.ordinal_dictionary(_lines(spark, data_dir), "department_description")
     )
@@ -211,16 +211,16 @@ def duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_receipt_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Round trip of the labelled lines through an overwritten Parquet folder."""
-    return parquet_sink(_lines(spark, data_dir), path or shared_dir(spark, "receipt_lines_copy"))
+    return parquet_sink(_lines(spark, data_dir), path or job_dir(spark, "receipt_lines_copy", data_dir))
 
 
 def stored_prediction_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Stored predictions as headerless 'run, visit, true, predicted' lines."""
     scores = read_table(spark, data_dir, "trip_scores")
     cols = ["run_id", "visit_number", "trip_type", "predicted_trip_type"]
-    return text_sink(scores, path or shared_dir(spark, "prediction_lines"), cols, ", ")
+    return text_sink(scores, path or job_dir(spark, "prediction_lines", data_dir), cols, ", ")
 
 
 def unlabelled_lines_csv_copy(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Round trip of the lines to score through an overwritten headed CSV folder."""
-    return csv_sink(read_table(spark, data_dir, "trip_lines_unlabelled"), path or shared_dir(spark, "unlabelled_lines_csv"))
+    return csv_sink(read_table(spark, data_dir, "trip_lines_unlabelled"), path or job_dir(spark, "unlabelled_lines_csv", data_dir))

@@ -35,7 +35,7 @@ from vectorloom.operators.text import (
     slot_counts,
     tokens_expr,
 )
-from vectorloom.session import read_table, shared_dir, spread
+from vectorloom.session import job_dir, read_table, spread
 from vectorloom.sources.files import csv_sink, parquet_sink
 
 ACTION_COLS = ("action", "action_type", "action_detail")
@@ -288,7 +288,7 @@ def session_features_job(spark: SparkSession, data_dir: str, output_path: str |
     the shared working directory).
     """
     sv = session_vectors(spark, read_table(spark, data_dir, "web_sessions"))
-    path = output_path or shared_dir(spark, "session_features")
+    path = output_path or job_dir(spark, "session_features", data_dir)
     return parquet_sink(sv.vectors, path)
 
 
@@ -297,6 +297,6 @@ def profile_features_job(spark: SparkSession, data_dir: str, output_dir: str | N
     sv = session_vectors(spark, read_table(spark, data_dir, "web_sessions"))
     profiles = read_table(spark, data_dir, "user_profiles")
     out = profile_vectors(profiles, sv.vectors)
-    root = output_dir or shared_dir(spark, "profile_features")
+    root = output_dir or job_dir(spark, "profile_features", data_dir)
     csv_sink(out, os.path.join(root, "csv"))
     return parquet_sink(out, os.path.join(root, "parquet"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -66,6 +67,16 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return path
 
 
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The output folder of job ``name`` over the tables in ``data_dir``.
+
+    Keyed by the input location, so a rerun over the same tables finds its
+    saved outputs again while another input never reads them.
+    """
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    return shared_dir(spark, name, digest)
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A not-yet-existing folder under :func:`shared_dir`, unique per call."""
     return shared_dir(spark, *parts, uuid.uuid4().hex)
