@@ -76,3 +76,16 @@ def test_action_bag_tfidf_equals_stock_stages(spark, sf001):
         assert set(ours) == set(stock)
         for k in stock:
             np.testing.assert_allclose(ours[k], stock[k], rtol=1e-12, atol=1e-12)
+
+
+def test_vector_categories_match_vector_indexer(spark, sf001):
+    from pyspark.ml.feature import VectorIndexer
+
+    from vectorloom.plans import feature_jobs
+
+    vectors, _ = baskets.basket_features(spark, read_table(spark, sf001, "trip_lines"))
+    ours = {}
+    for r in feature_jobs.vector_categories(spark, vectors, baskets.BASKET_WIDTH, 2).collect():
+        ours.setdefault(r["slot"], {})[r["value"]] = r["category"]
+    stock = VectorIndexer(inputCol="features", outputCol="i", maxCategories=2).fit(vectors).categoryMaps
+    assert {k: {float(v): c for v, c in m.items()} for k, m in stock.items()} == ours

@@ -4,7 +4,7 @@ counts, IDF weights, indexers, encoders, assembly and normalisation."""
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vectorloom.functions.vectors import vector_entries
@@ -104,34 +104,38 @@ def action_bag_tfidf_stock(spark: SparkSession, data_dir: str, width: int = 2000
     return model.transform(rollup).select("user_id", "v")
 
 
-def visit_vector_categories(spark: SparkSession, data_dir: str, max_categories: int = 2) -> DataFrame:
-    """Slots of the visit vectors with at most ``max_categories`` distinct
-    values, and the category index of each value (0.0 first when present,
-    then ascending)."""
-    vectors, _ = baskets.basket_features(spark, read_table(spark, data_dir, "trip_lines"))
-    vectors = vectors.persist()
+def vector_categories(spark: SparkSession, vectors: DataFrame, width: int, max_categories: int = 2, col: str = "features") -> DataFrame:
+    """``(slot, value, category)`` for slots taking at most ``max_categories``
+    distinct values over all rows; category 0 is 0.0 when it occurs, then
+    the other values ascending.
+
+    Distinct values are counted per slot before any are gathered, so a slot
+    with many values (a continuous weight) never has them listed; only the
+    few values of categorical slots reach the final window.
+    """
+    vectors = vectors.select(col).persist()
     n_rows = vectors.count()
-    entries = vectors.select(F.explode(vector_entries(F.col("features"))).alias("e")).select("e.slot", "e.value")
-    # Distinct non-zero values per slot, plus whether some row is zero there.
-    nonzero = entries.groupBy("slot", "value").agg(F.count(F.lit(1)).alias("rows"))
-    per_slot = nonzero.groupBy("slot").agg(
-        F.collect_list("value").alias("values"), F.sum("rows").alias("nonzero_rows")
-    )
-    width = baskets.BASKET_WIDTH
+    entries = vectors.select(F.explode(vector_entries(F.col(col))).alias("e")).select("e.slot", "e.value")
+    values = entries.groupBy("slot", "value").agg(F.count(F.lit(1)).alias("rows")).persist()
+    per_slot = values.groupBy("slot").agg(F.count(F.lit(1)).alias("n_values"), F.sum("rows").alias("nonzero_rows"))
     all_slots = spark.range(width).select(F.col("id").cast("int").alias("slot"))
     per_slot = all_slots.join(per_slot, "slot", "left").select(
         "slot",
-        F.coalesce(F.col("values"), F.array().cast("array<double>")).alias("values"),
+        F.coalesce(F.col("n_values"), F.lit(0)).alias("n_values"),
         (F.coalesce(F.col("nonzero_rows"), F.lit(0)) < n_rows).alias("has_zero"),
     )
-    ordered = F.array_sort(F.col("values"))
-    with_zero = per_slot.select(
-        "slot",
-        F.when(F.col("has_zero"), F.concat(F.array(F.lit(0.0)), ordered)).otherwise(ordered).alias("values"),
-    )
-    categorical = with_zero.where(F.size("values") <= max_categories)
-    out = categorical.select("slot", F.posexplode("values").alias("category", "value"))
-    return out.select("slot", "value", F.col("category").cast("int").alias("category"))
+    categorical = per_slot.where(F.col("n_values") + F.col("has_zero").cast("int") <= max_categories)
+    zeros = categorical.where("has_zero").select("slot", F.lit(0.0).alias("value"), F.lit(0).alias("rank0"))
+    nonzero = values.join(categorical.select("slot"), "slot").select("slot", "value", F.lit(1).alias("rank0"))
+    w = Window.partitionBy("slot").orderBy("rank0", "value")
+    both = zeros.unionByName(nonzero)
+    return both.select("slot", "value", (F.row_number().over(w) - 1).cast("int").alias("category"))
+
+
+def visit_vector_categories(spark: SparkSession, data_dir: str, max_categories: int = 2) -> DataFrame:
+    """Slots of the visit vectors with at most ``max_categories`` distinct values."""
+    vectors, _ = baskets.basket_features(spark, read_table(spark, data_dir, "trip_lines"))
+    return vector_categories(spark, vectors, baskets.BASKET_WIDTH, max_categories)
 
 
 def fit_vector_indexer(vectors: DataFrame, max_categories: int = 2, features_col: str = "features"):
