@@ -298,5 +298,7 @@ def profile_features_job(spark: SparkSession, data_dir: str, output_dir: str | N
     profiles = read_table(spark, data_dir, "user_profiles")
     out = profile_vectors(profiles, sv.vectors)
     root = output_dir or job_dir(spark, "profile_features", data_dir)
-    csv_sink(out, os.path.join(root, "csv"))
-    return parquet_sink(out, os.path.join(root, "parquet"))
+    # Compute once: the CSV copy is written from the saved Parquet table.
+    saved = parquet_sink(out, os.path.join(root, "parquet"))
+    csv_sink(saved, os.path.join(root, "csv"))
+    return saved
