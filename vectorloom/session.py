@@ -61,8 +61,8 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="vectorloom-")
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vectorloom-"))
+        root = spark.sparkContext.getCheckpointDir()
     path = os.path.join(root, "vectorloom", *parts)
     return path
 
@@ -90,8 +90,13 @@ def spread(df: DataFrame) -> DataFrame:
     Inputs that already have at least one partition per core (any large
     table) pass through unchanged, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as is.
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)
 
