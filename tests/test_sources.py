@@ -1,7 +1,5 @@
 """Sources and sinks: round trips, raw line parsing and saved lookups."""
 
-from pyspark.sql import functions as F
-
 from vectorloom.sources.delimited import delimited_text_scan, parse_trip_lines, valid_record_counts
 from vectorloom.sources.files import csv_scan, csv_sink, parquet_sink, persisted_lookup, text_sink
 

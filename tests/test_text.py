@@ -1,7 +1,6 @@
 """Tokens, hashed counts and IDF against the stock stages on bag texts."""
 
 from pyspark.ml.feature import HashingTF, IDF, Tokenizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from vectorloom.functions.aggregates import word_counts

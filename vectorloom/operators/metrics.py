@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 EPS = 1e-15
 
@@ -72,38 +75,29 @@ def vector_probability(probability_col: str, index: Column) -> Column:
     return F.coalesce(F.get(arr, index.cast("int")), F.lit(0.0))
 
 
-class LogLossEvaluator:
+class LogLossEvaluator(Evaluator):
     """Multiclass log loss as a ``pyspark.ml`` evaluator (smaller is better).
 
-    Reads a probability vector and a label index; a label index outside the
-    vector (a label unseen in training) has probability 0. With ``eps`` the
-    probabilities are clipped to [eps, 1 - eps] first.
+    Reads a probability vector and a double label index; an index outside
+    the vector (a label unseen in training) has probability 0. With ``eps``
+    the probabilities are clipped to [eps, 1 - eps] first.
     """
 
-    def __new__(cls, *args, **kwargs):
-        from pyspark.ml.evaluation import Evaluator
-
-        class _LogLoss(Evaluator):
-            def __init__(self, probabilityCol="probability", labelCol="label_index", eps=None):
-                super().__init__()
-                self.probability_col = probabilityCol
-                self.label_col = labelCol
-                self.eps = eps
-
-            def _evaluate(self, dataset):
-                from pyspark.sql.types import DoubleType
-                from pyspark.ml.linalg import VectorUDT
-
-                fields = {f.name: f.dataType for f in dataset.schema.fields}
-                if not isinstance(fields.get(self.probability_col), VectorUDT):
-                    raise TypeError(f"{self.probability_col} must be a vector column")
-                if not isinstance(fields.get(self.label_col), DoubleType):
-                    raise TypeError(f"{self.label_col} must be a double column")
-                p = vector_probability(self.probability_col, F.col(self.label_col))
-                value = dataset.agg(F.avg(neg_log(p, self.eps)).alias("v")).first()["v"]
-                return float("nan") if value is None else float(value)
-
-            def isLargerBetter(self):
-                return False
-
-        return _LogLoss(*args, **kwargs)
+    def __init__(self, probabilityCol: str = "probability", labelCol: str = "label_index", eps: float | None = None):
+        super().__init__()
+        self.probability_col = probabilityCol
+        self.label_col = labelCol
+        self.eps = eps
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        fields = {f.name: f.dataType for f in dataset.schema.fields}
+        if not isinstance(fields.get(self.probability_col), VectorUDT):
+            raise TypeError(f"{self.probability_col} must be a vector column")
+        if not isinstance(fields.get(self.label_col), DoubleType):
+            raise TypeError(f"{self.label_col} must be a double column")
+        p = vector_probability(self.probability_col, F.col(self.label_col))
+        value = dataset.agg(F.avg(neg_log(p, self.eps)).alias("v")).first()["v"]
+        return float("nan") if value is None else float(value)
+
+    def isLargerBetter(self) -> bool:
+        return False

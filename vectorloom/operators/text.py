@@ -13,7 +13,6 @@ tokenising one long text, which gives identical counts.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
@@ -152,7 +151,7 @@ def idf_weights(spark: SparkSession, tf_rows: DataFrame, n_docs: int, width: int
     )
 
 
-def apply_idf(tf_rows: DataFrame, weights: DataFrame, n_docs_fit: int | None = None) -> DataFrame:
+def apply_idf(tf_rows: DataFrame, weights: DataFrame) -> DataFrame:
     """Multiply each ``(slot, tf)`` by its slot weight.
 
     ``weights`` has exactly one row per slot of the width, so it is bounded
@@ -163,7 +162,3 @@ def apply_idf(tf_rows: DataFrame, weights: DataFrame, n_docs_fit: int | None = N
         "slot",
         (F.col("tf") * F.col("weight")).alias("tf"),
     )
-
-
-def unseen_weight(n_docs: int) -> float:
-    return math.log(n_docs + 1.0)

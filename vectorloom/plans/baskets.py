@@ -11,7 +11,6 @@ model that scoring rows reuse.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
