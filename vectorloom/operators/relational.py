@@ -104,6 +104,26 @@ def ordinal_dictionary(df: DataFrame, col: str, out: str = "ordinal") -> DataFra
     return distinct.withColumn(out, F.row_number().over(Window.orderBy(F.col(col).asc())).cast("int"))
 
 
+# Largest lookup (rows) that is broadcast to every task. Lookups here have
+# one row per key, so their row count bounds their size.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def join_lookup(df: DataFrame, lookup: DataFrame, condition, how: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a one-row-per-key lookup, broadcasting it only when it is
+    measured to be small.
+
+    Fact tables can hold a key that carries a large share of their rows
+    (one product code, one department). A broadcast lookup never moves the
+    fact rows, so such a key costs nothing extra; a lookup over the bound
+    is joined by shuffle, where adaptive execution splits skewed partitions.
+    """
+    lookup = lookup.persist()
+    if lookup.count() <= max_rows:
+        lookup = F.broadcast(lookup)
+    return df.join(lookup, condition, how)
+
+
 def left_join_features(entities: DataFrame, features: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Left outer equi-join: entities without features keep NULLs."""
     renamed = features if left_key == right_key else features.withColumnRenamed(right_key, left_key)
@@ -113,19 +133,18 @@ def left_join_features(entities: DataFrame, features: DataFrame, left_key: str,
 def lookup_with_default(df: DataFrame, lookup: DataFrame, key: str, value: str, out: str, default=-1.0) -> DataFrame:
     """Attach ``lookup[value]`` by ``key``; a miss or NULL key gets ``default``.
 
-    The lookup has one row per key, so the join never multiplies rows; the
-    planner broadcasts it when its measured size is small and sort-merges
-    otherwise.
+    The lookup has one row per key, so the join never multiplies rows; it
+    is broadcast when small (see :func:`join_lookup`).
     """
     right = lookup.select(F.col(key).alias("__lk"), F.col(value).alias("__lv"))
-    joined = df.join(right, F.col(key) == F.col("__lk"), "left")
+    joined = join_lookup(df, right, F.col(key) == F.col("__lk"), "left")
     return joined.withColumn(out, F.coalesce(F.col("__lv"), F.lit(default))).drop("__lk", "__lv")
 
 
 def dictionary_encode(df: DataFrame, dictionary: DataFrame, col: str, out: str = "ordinal") -> DataFrame:
     """Attach each row's dictionary ordinal; rows with unknown values drop."""
     right = dictionary.select(F.col(col).alias("__dk"), F.col(out))
-    return df.join(right, F.col(col) == F.col("__dk"), "inner").drop("__dk")
+    return join_lookup(df, right, F.col(col) == F.col("__dk"), "inner").drop("__dk")
 
 
 def signed_pivot_vector(
@@ -147,7 +166,8 @@ def signed_pivot_vector(
     add nothing; a key with no known line gets all zeros.
     """
     d = n_categories
-    coded = lines.join(
+    coded = join_lookup(
+        lines,
         dictionary.select(F.col(category).alias("__cat"), F.col("ordinal").alias("__ord")),
         F.col(category) == F.col("__cat"),
         "left",
