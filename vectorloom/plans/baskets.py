@@ -37,7 +37,7 @@ from vectorloom.operators.text import (
     slot_counts,
     tokens_expr,
 )
-from vectorloom.session import job_dir, materialize, read_table
+from vectorloom.session import job_dir, materialize, read_table, spread
 from vectorloom.sources.files import csv_sink, persisted_lookup
 
 DEPARTMENT_WIDTH = 1000
@@ -63,7 +63,7 @@ def visit_word_counts(lines: DataFrame) -> DataFrame:
     ``weekday`` and ``trip_type`` are the greatest seen with that word; a
     visit whose kept lines have no words still appears with a NULL word.
     """
-    kept = kept_lines(lines)
+    kept = kept_lines(spread(lines))
     n = F.col("scan_count")
     entries = word_entries(signed_text(F.col("department_description"), n), repeat_count(n))
     label = F.col("trip_type") if "trip_type" in lines.columns else F.lit(None).cast("int")
@@ -104,17 +104,20 @@ class BasketTextModel:
         return BasketTextModel(df.drop("n_docs"), int(n_docs))
 
 
-def fit_basket_text(spark: SparkSession, counts: DataFrame) -> BasketTextModel:
-    """Fit the department IDF weights on the visits in ``counts``."""
+def fit_basket_text(spark: SparkSession, counts: DataFrame, tf: DataFrame | None = None) -> BasketTextModel:
+    """Fit the department IDF weights on the visits in ``counts`` (``tf``:
+    their department term counts, when already computed)."""
     n_docs = counts.select(KEY).distinct().count()
-    weights = idf_weights(spark, department_tf(counts), n_docs, DEPARTMENT_WIDTH).persist()
+    tf = department_tf(counts) if tf is None else tf
+    weights = idf_weights(spark, tf, n_docs, DEPARTMENT_WIDTH).persist()
     return BasketTextModel(weights, n_docs)
 
 
-def basket_vectors(counts: DataFrame, model: BasketTextModel) -> DataFrame:
+def basket_vectors(counts: DataFrame, model: BasketTextModel, tf: DataFrame | None = None) -> DataFrame:
     """``(visit_number, label, features)`` with 1007 slots."""
     keys = visit_keys(counts)
-    tfidf = apply_idf(department_tf(counts), model.weights).withColumnRenamed("tf", "value")
+    tf = department_tf(counts) if tf is None else tf
+    tfidf = apply_idf(tf, model.weights).withColumnRenamed("tf", "value")
     weekday_tokens = keys.select(
         KEY, F.explode(tokens_expr(F.col("weekday"))).alias("token"), F.lit(1).cast("long").alias("n")
     )
@@ -127,10 +130,11 @@ def basket_vectors(counts: DataFrame, model: BasketTextModel) -> DataFrame:
 def basket_features(spark: SparkSession, lines: DataFrame, model_path: str | None = None):
     """Fit on ``lines`` and return ``(vectors, model)``; the model is saved when a path is given."""
     counts = visit_word_counts(lines).persist()
-    model = fit_basket_text(spark, counts)
+    tf = department_tf(counts).persist()
+    model = fit_basket_text(spark, counts, tf)
     if model_path:
         model.save(model_path)
-    return basket_vectors(counts, model), model
+    return basket_vectors(counts, model, tf), model
 
 
 # ---------------------------------------------------------------- product-code blocks
