@@ -84,3 +84,22 @@ def test_rollup_heavy_user_equals_row_by_row(spark):
     assert a["light"][1] == "_-1__-1_" and a["light"][2] == "_-1__-1"
     assert a[None][1] == "" and a[None][4] == 1
     assert len(heavy[1].split(" ")) == len(words)
+
+
+def test_bucket_edges(spark):
+    from vectorloom.operators.features import DURATION_EDGES, bucketize, equal_width_buckets
+
+    secs = spark.createDataFrame([(0.0,), (60.0,), (0.1,), (6048000.0,), (None,), (3.2e6,)], "s double")
+    got = [r["b"] for r in bucketize(secs, "s", "b", DURATION_EDGES).collect()]
+    assert got == [0.0, 2.0, 1.0, 10.0, None, 9.0]
+    codes = spark.createDataFrame([(9999,), (9900,), (9899,), (0,), (None,)], "c int")
+    got = [r["b"] for r in equal_width_buckets(codes, "c", "b").collect()]
+    assert got == [33.0, 33.0, 32.0, 0.0, None]
+
+
+def test_frequency_bucket_edges(spark):
+    from vectorloom.operators.features import FREQUENCY_EDGES, bucketize
+
+    counts = spark.createDataFrame([(1.0,), (500.0,), (1000.0,), (1001.0,), (17000.0,), (50000.0,)], "n double")
+    got = [r["b"] for r in bucketize(counts, "n", "b", FREQUENCY_EDGES).collect()]
+    assert got == [0.0, 1.0, 2.0, 3.0, 10.0, 10.0]
