@@ -250,6 +250,7 @@ def fineline_bucket_map_job(spark: SparkSession, data_dir: str, path: str | None
 
 
 def basket_code_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-visit frequency-bucket TF and product-code TF-IDF blocks."""
     bucket_map = fineline_bucket_map(
         read_table(spark, data_dir, "trip_lines"), read_table(spark, data_dir, "trip_lines_unlabelled")
     )

@@ -23,18 +23,22 @@ def _scores(spark, data_dir):
 
 
 def run_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model run: share of predictions equal to the true trip type."""
     return metrics.accuracy(_scores(spark, data_dir), "predicted_trip_type", "trip_type", RUN)
 
 
 def run_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model run: share of predictions that miss the true trip type."""
     return metrics.misclassification_error(_scores(spark, data_dir), "predicted_trip_type", "trip_type", RUN)
 
 
 def run_f_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model run: micro-averaged F-measure from the confusion counts."""
     return metrics.confusion_f_measure(_scores(spark, data_dir), "predicted_trip_type", "trip_type", RUN)
 
 
 def run_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model run: mean squared difference of predicted and true trip type."""
     return metrics.mean_squared_error(_scores(spark, data_dir), "predicted_trip_type", "trip_type", RUN)
 
 
@@ -43,6 +47,7 @@ def true_class_probability(scores: DataFrame) -> DataFrame:
 
 
 def run_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model run: mean -ln p of the true class, unclipped and clipped."""
     scored = true_class_probability(_scores(spark, data_dir))
     return metrics.log_loss_from_p(scored, F.col("p_true"), RUN)
 
@@ -66,6 +71,7 @@ def evaluation_report(spark: SparkSession, data_dir: str, show: int = 5) -> Data
 
 
 def mismatched_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored predictions that differ from the true trip type."""
     scores = _scores(spark, data_dir).select("run_id", "visit_number", "trip_type", "predicted_trip_type")
     return relational.filter_mismatch(scores, "predicted_trip_type", "trip_type")
 
@@ -85,6 +91,7 @@ def pairs_text(probabilities, sep: str = ", ") -> F.Column:
 
 
 def labelled_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored class probabilities as a label map and as 'label::p' text in list order."""
     scores = _scores(spark, data_dir)
     return scores.select(
         "run_id",

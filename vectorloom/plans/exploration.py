@@ -55,26 +55,32 @@ def visit_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clicks_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per user (NULL user_id is one group), NULL fields included."""
     return read_table(spark, data_dir, "web_sessions").groupBy("user_id").agg(group_row_count().alias("n"))
 
 
 def fineline_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per product-group code of the labelled lines; NULL is its own value."""
     return relational.value_counts(_lines(spark, data_dir), "fineline_number")
 
 
 def fineline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample and population deviation, min and max of the product-group codes."""
     return relational.describe_column(_lines(spark, data_dir), "fineline_number")
 
 
 def department_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct department names (NULL included) with their number on every row."""
     return relational.distinct_values(_lines(spark, data_dir), "department_description")
 
 
 def department_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct department names numbered from 1 in ascending order."""
     return relational.ordinal_dictionary(_lines(spark, data_dir), "department_description")
 
 
 def top_fineline_codes(spark: SparkSession, data_dir: str, k: int = 20, ascending: bool = False) -> DataFrame:
+    """The k commonest (or rarest) product-group codes over labelled and unlabelled lines."""
     return relational.top_frequencies(_both_lines(spark, data_dir), "fineline_number", k, ascending)
 
 
@@ -97,6 +103,7 @@ def department_dictionary_lookup(spark: SparkSession, data_dir: str, path: str |
 
 
 def encoded_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled lines with their department's dictionary ordinal; unknown departments drop."""
     lines = _lines(spark, data_dir)
     dictionary = relational.ordinal_dictionary(lines, "department_description")
     encoded = relational.dictionary_encode(lines, dictionary, "department_description")
@@ -104,6 +111,7 @@ def encoded_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines_with_fineline_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled lines with their code's frequency bucket, -1 when it has none."""
     bucket_map = baskets.fineline_bucket_map(
         read_table(spark, data_dir, "trip_lines"), read_table(spark, data_dir, "trip_lines_unlabelled")
     )
@@ -113,22 +121,27 @@ def lines_with_fineline_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled and unlabelled lines stacked over their common columns."""
     return _both_lines(spark, data_dir)
 
 
 def unlabelled_with_placeholder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines to score with a placeholder trip type of -1."""
     return relational.constant_column(read_table(spark, data_dir, "trip_lines_unlabelled"), "trip_type", -1)
 
 
 def first_lines(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first n labelled lines in a fixed total order."""
     return relational.limit_rows(_lines(spark, data_dir), n, LINE_ORDER)
 
 
 def known_department_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled lines whose department is neither NULL nor the text 'NULL'."""
     return relational.filter_not_sentinel(_lines(spark, data_dir), "department_description", "NULL")
 
 
 def coded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled lines with a real (non-NULL, non-zero) product-group code."""
     return relational.filter_present_nonzero(_lines(spark, data_dir), "fineline_number")
 
 
@@ -147,20 +160,24 @@ def heaviest_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clicks_with_marker_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks with the '-unknown-' marker replaced by '-1' in the action columns."""
     return sessions.clean_actions(read_table(spark, data_dir, "web_sessions"))
 
 
 def click_duration_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration bucket of each click's seconds on the session edges."""
     clicks = read_table(spark, data_dir, "web_sessions").select("user_id", "secs_elapsed")
     return bucketize(clicks, "secs_elapsed", "bucket", DURATION_EDGES)
 
 
 def fineline_width_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-width (300) bucket of each line's product-group code."""
     lines = _lines(spark, data_dir).select("fineline_number")
     return equal_width_buckets(lines, "fineline_number", "bucket", 0, 9999, 300)
 
 
 def line_signed_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each receipt line's department repeated by quantity, '-' marking returns."""
     lines = _lines(spark, data_dir)
     return lines.select(
         "visit_number",
@@ -171,6 +188,7 @@ def line_signed_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles reduced and renamed to the columns the feature job needs."""
     return relational.project_columns(
         read_table(spark, data_dir, "user_profiles"),
         [("id", "user_id"), ("signup_app", "signup_app"), ("first_device_type", "first_device_type"), ("country_destination", "label")],
@@ -186,17 +204,20 @@ def profiles_with_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upc_frequency_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line count and frequency bucket of every product code over both line tables."""
     return baskets.frequency_buckets(
         read_table(spark, data_dir, "trip_lines"), read_table(spark, data_dir, "trip_lines_unlabelled"), "upc"
     )
 
 
 def users_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct users per device type (HyperLogLog++, about 1% error)."""
     clicks = read_table(spark, data_dir, "web_sessions")
     return approximate.approx_distinct(clicks, "device_type", "user_id", 0.01, "users")
 
 
 def heavy_fineline_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product-group codes holding at least 1% of all lines, with their line counts."""
     return approximate.heavy_hitters(_both_lines(spark, data_dir), "fineline_number", 0.01, "count")
 
 
@@ -205,6 +226,7 @@ DURATION_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
 def duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of the seconds between clicks, for choosing bucket edges."""
     clicks = read_table(spark, data_dir, "web_sessions").where(F.col("secs_elapsed").isNotNull())
     return approximate.approx_quantiles(clicks, "secs_elapsed", DURATION_QUANTILES)
 

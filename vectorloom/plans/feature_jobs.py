@@ -19,28 +19,33 @@ def _profiles(spark, data_dir):
 
 
 def browser_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased white-space tokens of each profile's browser name."""
     profiles = _profiles(spark, data_dir).select("id", "first_browser")
     return text.tokenize(profiles, "first_browser", "tokens").select("id", "tokens")
 
 
 def provider_word_pairs(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """Word n-grams (pairs by default) of each profile's affiliate provider."""
     profiles = _profiles(spark, data_dir).select("id", "affiliate_provider")
     tokens = text.tokenize(profiles, "affiliate_provider", "__tokens")
     return text.ngrams(tokens, "__tokens", "grams", n).select("id", "grams")
 
 
 def device_type_counts(spark: SparkSession, data_dir: str, width: int = 9) -> DataFrame:
+    """Hashed token counts of each profile's first device type."""
     profiles = _profiles(spark, data_dir).select("id", "first_device_type")
     tokens = text.tokenize(profiles, "first_device_type", "__tokens")
     return text.hashing_tf(tokens, "__tokens", "tf", width).select("id", "tf")
 
 
 def profile_attribute_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed count vectors of the eight categorical profile attributes."""
     hashed = sessions.hash_encode_columns(_profiles(spark, data_dir))
     return hashed.select("id", *[f"{c}_v" for c, _ in sessions.PROFILE_ATTRIBUTES])
 
 
 def signup_app_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency index and one-hot vector (last category dropped) of the signup app."""
     profiles = _profiles(spark, data_dir).select("id", "signup_app")
     indexed = features.string_indexer("signup_app", "app_index").fit(profiles).transform(profiles)
     return features.one_hot(indexed, "app_index", "app_vec").select("id", "app_index", "app_vec")
@@ -66,11 +71,13 @@ def visit_label_index_from_lines(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def unit_visit_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit vectors scaled to unit Euclidean length."""
     vectors, _ = baskets.basket_features(spark, read_table(spark, data_dir, "trip_lines"))
     return features.l2_normalize(vectors, "features", "unit").select("visit_number", "unit")
 
 
 def department_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document frequency and IDF weight of every hashed department slot over the visits."""
     counts = baskets.visit_word_counts(read_table(spark, data_dir, "trip_lines")).persist()
     model = baskets.fit_basket_text(spark, counts)
     return model.weights.select("slot", "df", "weight")
@@ -144,6 +151,7 @@ def fit_vector_indexer(vectors: DataFrame, max_categories: int = 2, features_col
 
 
 def visit_parts(spark: SparkSession, data_dir: str, weights=(0.7, 0.3), seed: int = 42) -> DataFrame:
+    """Repeatable hash split of the visits into parts by weight."""
     counts = baskets.visit_word_counts(read_table(spark, data_dir, "trip_lines"))
     visits = counts.select("visit_number").distinct()
     return random_split(visits, "visit_number", list(weights), seed, "part")

@@ -273,6 +273,7 @@ def session_device_counts(sessions: DataFrame) -> DataFrame:
 
 
 def session_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: the greatest device and the click count."""
     return session_device_counts(read_table(spark, data_dir, "web_sessions"))
 
 
