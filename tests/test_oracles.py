@@ -76,7 +76,7 @@ def test_odd_tables(spark, data_root):
     """The small copy with NULLs and repeated rows and keys."""
     import os
 
-    odd = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    odd = os.path.join(data_root, "odd")
     con = duck(odd)
     for job, sql in [
         (sessions.session_rollup_job, "session_rollup.sql"),
