@@ -57,8 +57,8 @@ def hashing_tf(df: DataFrame, tokens_col: str, output_col: str, width: int = 1 <
 def text_feature_stages(input_col: str, output_col: str, width: int, use_hashing: bool = True, use_idf: bool = True):
     """Pipeline stages: tokenize, optionally hash, optionally weight by IDF.
 
-    Intermediate columns are named after ``output_col``; callers drop them
-    with :func:`text_feature_temp_cols`.
+    Intermediate columns are named after ``output_col``
+    (``<out>__tokens``, ``<out>__tf``).
     """
     stages = []
     tok = f"{output_col}__tokens" if (use_hashing or use_idf) else output_col
@@ -71,10 +71,6 @@ def text_feature_stages(input_col: str, output_col: str, width: int, use_hashing
     return stages
 
 
-def text_feature_temp_cols(output_col: str) -> list[str]:
-    return [f"{output_col}__tokens", f"{output_col}__tf"]
-
-
 def fit_text_features(df: DataFrame, input_col: str, output_col: str, width: int, use_idf: bool = True):
     """Fit tokenize + hash (+ IDF) on ``df``; returns the ``PipelineModel``."""
     return Pipeline(stages=text_feature_stages(input_col, output_col, width, True, use_idf)).fit(df)
