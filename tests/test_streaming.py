@@ -34,12 +34,12 @@ def test_session_stream_with_restart(spark, sf001, tmp_path):
     half = len(files) // 2
     for i, f in enumerate(files[:half]):
         os.link(f, source / f"clicks-{i}.parquet")
-    run_session_rollup_stream(spark, str(source), table, checkpoint)
+    run_session_rollup_stream(spark, str(source), table, checkpoint, compact_every=2)
     # Stop, then more files arrive and the stream restarts from its checkpoint.
     for i, f in enumerate(files[half:], start=half):
         os.link(f, source / f"clicks-{i}.parquet")
-    run_session_rollup_stream(spark, str(source), table, checkpoint)
-    run_session_rollup_stream(spark, str(source), table, checkpoint)
+    run_session_rollup_stream(spark, str(source), table, checkpoint, compact_every=3)
+    run_session_rollup_stream(spark, str(source), table, checkpoint, compact_every=3)
     got = sorted(map(tuple, read_session_rollup(spark, table).collect()), key=str)
     want = sorted(map(tuple, session_rollup(clicks).collect()), key=str)
     assert got == want
