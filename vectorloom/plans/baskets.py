@@ -207,7 +207,7 @@ def holdout_report(spark: SparkSession, lines: DataFrame, weights=(0.7, 0.3), se
     # so one pass gives the metrics and both part sizes.
     scored = fitted.index_labels(fitted.score(vectors), "label")
     p_true = F.coalesce(F.get(vector_to_array(F.col("probability")), F.col("label_index").cast("int")), F.lit(0.0))
-    scored = scored.withColumn("p_true", p_true)
+    scored = scored.withColumn("p_true", p_true).select(KEY, "label", "predicted_label", "p_true", "__part").persist()
     holdout = F.col("__part") == 1
     if show:
         scored.where(holdout).select(KEY, "label", "predicted_label", "p_true").orderBy(KEY).show(show, truncate=False)
