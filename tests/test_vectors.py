@@ -89,3 +89,49 @@ def test_vector_categories_match_vector_indexer(spark, sf001):
         ours.setdefault(r["slot"], {})[r["value"]] = r["category"]
     stock = VectorIndexer(inputCol="features", outputCol="i", maxCategories=2).fit(vectors).categoryMaps
     assert {k: {float(v): c for v, c in m.items()} for k, m in stock.items()} == ours
+
+
+def test_code_blocks_equal_stock_pipeline(spark, sf001):
+    lines = read_table(spark, sf001, "trip_lines")
+    bucket_map = baskets.fineline_bucket_map(lines, read_table(spark, sf001, "trip_lines_unlabelled"))
+    ours = {r["visit_number"]: r for r in baskets.basket_code_features(spark, lines, bucket_map).collect()}
+    kept = baskets.kept_lines(lines).join(bucket_map, "fineline_number", "left").withColumn(
+        "b", F.coalesce(F.col("buck_count"), F.lit(-1.0)).cast("string")
+    )
+    docs = kept.groupBy("visit_number").agg(
+        F.array_join(F.sort_array(F.collect_list("b")), " ").alias("bucket_bag"),
+        F.array_join(F.sort_array(F.collect_list(F.col("fineline_number").cast("string"))), " ").alias("code_bag"),
+    )
+    stages = [
+        Tokenizer(inputCol="bucket_bag", outputCol="t1"),
+        HashingTF(inputCol="t1", outputCol="bucket_tf", numFeatures=11),
+        Tokenizer(inputCol="code_bag", outputCol="t2"),
+        HashingTF(inputCol="t2", outputCol="h2", numFeatures=1000),
+        IDF(inputCol="h2", outputCol="code_tfidf"),
+    ]
+    stock = {r["visit_number"]: r for r in Pipeline(stages=stages).fit(docs).transform(docs).collect()}
+    assert set(ours) == set(stock)
+    for visit, r in stock.items():
+        np.testing.assert_allclose(ours[visit]["bucket_tf"].toArray(), r["bucket_tf"].toArray(), rtol=1e-12, atol=1e-12)
+        np.testing.assert_allclose(ours[visit]["code_tfidf"].toArray(), r["code_tfidf"].toArray(), rtol=1e-12, atol=1e-12)
+
+
+def test_profile_vectors_width_and_zero_fill(spark, sf001):
+    clicks = read_table(spark, sf001, "web_sessions")
+    profiles = read_table(spark, sf001, "user_profiles")
+    sv = sessions.session_vectors(spark, clicks).vectors
+    users = {r["user_id"] for r in sv.select("user_id").collect()}
+    scaled = {r["user_id"]: r["scaled_session_features"].toArray() for r in sv.collect()}
+    rows = sessions.profile_vectors(profiles, sv).collect()
+    assert len(rows) == profiles.count()
+    head = sum(w for _, w in sessions.PROFILE_ATTRIBUTES)
+    for r in rows:
+        v = r["features"].toArray()
+        assert v.size == sessions.PROFILE_WIDTH == 4183
+        tail = v[head:]
+        if r["id"] in users:
+            np.testing.assert_allclose(tail, scaled[r["id"]], rtol=1e-12, atol=1e-12)
+        else:
+            assert not tail.any()
+        # Every hashed attribute contributes at least one token ('' included).
+        assert v[:head].sum() >= len(sessions.PROFILE_ATTRIBUTES)
