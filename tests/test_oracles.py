@@ -85,3 +85,12 @@ def test_odd_tables(spark, data_root):
         (evaluation.run_log_loss, "run_log_loss.sql"),
     ]:
         assert_same_rows(job(spark, odd), con.sql(sql_file(sql)).fetchall())
+
+
+def test_users_per_device_within_five_percent(spark, sf01, con):
+    """The distinct-user sketch against the exact count."""
+    exact = dict(con.sql(sql_file("users_per_device.sql")).fetchall())
+    approx = {r["device_type"]: r["users"] for r in exploration.users_per_device(spark, sf01).collect()}
+    assert set(exact) == set(approx)
+    for device, n in exact.items():
+        assert abs(approx[device] - n) <= 0.05 * n
