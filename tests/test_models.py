@@ -81,3 +81,17 @@ def test_log_loss_evaluator(spark):
     assert math.isinf(ev.evaluate(df))
     clipped = LogLossEvaluator(eps=1e-15).evaluate(df)
     assert abs(clipped - (-math.log(0.5) - math.log(0.75) + 34.538776394910684) / 3) < 1e-9
+
+
+def test_ordinal_dictionary_across_partitions(spark):
+    from vectorloom.operators.relational import ordinal_dictionary
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        values = [f"v{(i * 7919) % 5000:05d}" for i in range(10000)] + [None]
+        df = spark.createDataFrame([(v,) for v in values], "d string").repartition(6)
+        got = {r["d"]: r["ordinal"] for r in ordinal_dictionary(df, "d").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    want = {v: i + 1 for i, v in enumerate(sorted({v for v in values if v is not None}))}
+    assert got == want

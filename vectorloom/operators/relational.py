@@ -97,11 +97,25 @@ def union_common_columns(a: DataFrame, b: DataFrame) -> DataFrame:
 def ordinal_dictionary(df: DataFrame, col: str, out: str = "ordinal") -> DataFrame:
     """Distinct non-NULL values numbered 1, 2, ... in ascending order.
 
-    Only distinct values reach the global ordering, so the single window
-    partition holds the dictionary, not the table.
+    The distinct values are range-partitioned, numbered within each
+    partition, and shifted by the sizes of the partitions before them; only
+    those per-partition sizes (one number per partition) reach the driver,
+    so no single task ever holds the whole dictionary.
     """
     distinct = df.where(F.col(col).isNotNull()).select(col).distinct()
-    return distinct.withColumn(out, F.row_number().over(Window.orderBy(F.col(col).asc())).cast("int"))
+    ranged = distinct.repartitionByRange(F.col(col)).withColumn("__pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "__local", F.row_number().over(Window.partitionBy("__pid").orderBy(F.col(col)))
+    ).persist()
+    sizes = sorted(
+        (r["__pid"], r["__n"]) for r in local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n")).collect()
+    )
+    pairs, before = [], 0
+    for pid, n in sizes:
+        pairs += [F.lit(pid), F.lit(before)]
+        before += n
+    offset = F.element_at(F.create_map(*pairs), F.col("__pid")) if pairs else F.lit(0)
+    return local.select(col, (F.col("__local") + offset).cast("int").alias(out))
 
 
 # Largest lookup (rows) that is broadcast to every task. Lookups here have
