@@ -120,13 +120,19 @@ _WORKER: dict[str, _WordEncoder] = {}
 
 
 class ByteBpe:
-    """Encoder and decoder of one rank file, usable as column functions."""
+    """Encoder and decoder of one rank file, usable as column functions.
 
-    def __init__(self, spark: SparkSession, ranks_path: str):
+    ``control`` strings get the ids behind the vocabulary. No text is ever
+    encoded to them; decoding writes them out.
+    """
+
+    def __init__(self, spark: SparkSession, ranks_path: str, control: tuple[str, ...] = ()):
         ranks = read_ranks(ranks_path)
         table = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             table[rank] = token
+        self.control = {sign: len(table) + at for at, sign in enumerate(control)}
+        table += [sign.encode() for sign in control]
         # Both are as large as the vocabulary, whatever the corpus.
         self._definition = spark.sparkContext.broadcast(build_tokenizer(ranks).to_str())
         self._table = spark.sparkContext.broadcast(table)
@@ -146,6 +152,10 @@ class ByteBpe:
 
         return encode(text)
 
+    def fixed_ids(self, text: str) -> list[int]:
+        """Ids of one short text, on the driver."""
+        return _WordEncoder(self._definition.value, np.zeros(0)).tokenizer.encode(text, add_special_tokens=False).ids
+
     def starts(self, text: Column, ids: Column) -> Column:
         """The character of the text at which each token begins; tokens that split one character share it."""
         table = self._table
