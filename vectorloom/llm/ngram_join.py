@@ -30,7 +30,7 @@ SIMILARITY_PERCENT = 80
 COUNTED_SHARE = 0.3
 #: Sets that one signature tree holds at most.
 BLOCK_SETS = 512
-#: A table with a row per surviving set is sent to all tasks up to this many rows (16 bytes each).
+#: Tables with a few numbers per set are sent to all tasks up to this many rows (24 bytes each).
 BROADCAST_ROWS = 1_000_000
 
 _COUNTED_BELOW = int(-(2**63) + COUNTED_SHARE * 2**64)
@@ -69,6 +69,11 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), _list_array(list(text_shingles(part.column(1))))], ["node", "tokens"])
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """The written table, to be sent to all tasks if it is small enough; else it is joined by shuffle."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def _spare(size: str, percent: int) -> str:
     """Most shingles that a set of this size may lack in a linked set."""
     return f"({100 - percent} * {size} div 100)"
@@ -144,8 +149,9 @@ def linked_sets(sets: DataFrame, clusters: DataFrame, percent: int = SIMILARITY_
     sizes = clusters.groupBy("component").agg(F.count("*").alias("members"))
     total = clusters.count()
     parts = F.ceil(F.col("members") / block_sets)
+    members = materialize(clusters.join(sizes, "component"), "cluster_members")
     placed = (
-        sets.join(clusters.join(sizes, "component"), "node")
+        sets.join(_small(members), "node")
         .select("node", F.col("component").alias("cluster"), parts.alias("parts"), "tokens", F.col("node").alias("known"))
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
     )
@@ -188,7 +194,7 @@ def similar_documents(docs: DataFrame, percent: int = SIMILARITY_PERCENT, block_
     sets = materialize(texts.mapInArrow(_set_digests, schema), "shingle_digests")
 
     possible = materialize(_possible_sets(sets, percent), "possible_sets")
-    picked = F.broadcast(possible) if possible.count() <= BROADCAST_ROWS else possible
+    picked = _small(possible)
     chosen = texts.join(picked, texts["doc_id"] == picked["node"]).select("node", "text")
     full = materialize(chosen.mapInArrow(_full_sets, "node long, tokens array<long>"), "shingle_sets")
 
