@@ -88,4 +88,4 @@ def test_long_chain_and_hub(spark):
     links = spark.createDataFrame(chain + hub + odd, "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert {found[i] for i in range(100, 401)} == {100} and {found[i] for i in range(900, 950)} == {900}
-    assert found[7] == 7 and 5 not in found
+    assert 7 not in found and 5 not in found

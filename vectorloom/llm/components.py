@@ -9,7 +9,7 @@ from vectorloom.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its least node) for every node of the links ``a``, ``b``.
+    """``node`` and ``component`` (its least node) for every node that the links ``a``, ``b`` join to another.
 
     In each round every node points to its least smaller neighbour, pointers
     are followed twice, and the links move up to where they lead; links inside
@@ -18,18 +18,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     written tables, so a lost executor costs no more than a stage. Links with a
     NULL end and links of a node to itself join nothing.
     """
-    links = links.where("a is not null and b is not null")
-    labels = materialize(links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node")), "labels")
-    while True:
-        low_high = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links = materialize(low_high.where("a < b").distinct(), "links")
-        if links.isEmpty():
-            return labels
+
+    def proper(links: DataFrame) -> DataFrame:
+        ends = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        return materialize(ends.where("a < b").distinct(), "links")
+
+    links = proper(links.where("a is not null and b is not null"))
+    labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
+    while not links.isEmpty():
         up = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("up"))
         for _ in range(2):
             following = up.select(F.col("node").alias("up"), F.col("up").alias("further"))
-            up = materialize(up.join(following, "up", "left").select("node", F.coalesce("further", "up").alias("up")), "pointers")
+            up = up.join(following, "up", "left").select("node", F.coalesce("further", "up").alias("up"))
+        up = materialize(up, "pointers")
+        moved = labels.join(up.withColumnRenamed("node", "component"), "component", "left")
+        labels = moved.select("node", F.coalesce("up", "component").alias("component"))
         for end in ("a", "b"):
             links = links.join(up.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("up", end)).drop("up")
-        moved = labels.join(up.withColumnRenamed("node", "component"), "component", "left")
-        labels = materialize(moved.select("node", F.coalesce("up", "component").alias("component")), "labels")
+        links = proper(links)
+    return materialize(labels, "components")
