@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import os
 import re
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +22,8 @@ from pyspark.sql import functions as F
 from vectorloom.session import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encodings of words that one Python worker keeps for the next texts.
-CACHED_WORDS = 400_000
+#: Encodings of words that a task keeps for the next texts (about 200 bytes each).
+CACHED_WORDS = 200_000
 #: Rows of an Arrow batch that are encoded together.
 ROWS = 256
 # Between a visible character and a single space before another one, the split
@@ -116,9 +115,6 @@ class _WordEncoder:
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(coded), np.int32)))
 
 
-_WORKER: dict[str, _WordEncoder] = {}
-
-
 class ByteBpe:
     """Encoder and decoder of one rank file, usable as column functions.
 
@@ -139,16 +135,15 @@ class ByteBpe:
 
     def encode(self, text: Column) -> Column:
         """The ``array<int>`` of a text's token ids; a NULL or empty text has none."""
-        definition, table, key = self._definition, self._table, uuid.uuid4().hex
+        definition, table = self._definition, self._table
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            if key not in _WORKER:  # one encoder for all tasks of a Python worker
-                _WORKER.clear()
-                _WORKER[key] = _WordEncoder(definition.value, np.array([len(token) for token in table.value]))
+            # One for each task: an idle Python worker keeps no memory.
+            encoder = _WordEncoder(definition.value, np.array([len(token) for token in table.value]))
             for batch in batches:
                 slices = range(0, max(1, len(batch)), ROWS)
-                yield pa.concat_arrays([_WORKER[key].encode(batch.slice(at, ROWS).to_pylist()) for at in slices])
+                yield pa.concat_arrays([encoder.encode(batch.slice(at, ROWS).to_pylist()) for at in slices])
 
         return encode(text)
 
