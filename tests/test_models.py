@@ -34,7 +34,7 @@ def test_signed_pivot_layouts(spark):
     sep = {r["v"]: r["features"].toArray().tolist() for r in signed_pivot_vector(lines, dictionary, "v", "c", "q", "t", 2).collect()}
     assert sep == {1: [0.0, 3.0, -1.0, 0.0], 2: [0.0, 0.0, 0.0, 0.0]}
     over = signed_pivot_vector(lines, dictionary, "v", "c", "q", "t", 2, layout="overlap")
-    assert {r["v"]: r["features"].toArray().tolist()[:4] for r in over.collect()}[1] == [0.0, 2.0, 0.0, 0.0]
+    assert {r["v"]: r["features"].toArray().tolist() for r in over.collect()} == {1: [0.0, 2.0, 0.0, 0.0], 2: [0.0] * 4}
 
 
 def _learnable(spark, n=600):

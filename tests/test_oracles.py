@@ -52,6 +52,8 @@ CASES = [
     (exploration.clicks_with_marker_replaced, "clicks_with_marker_replaced.sql"),
     (raw_export.raw_numbers, "raw_numbers.sql"),
     (sessions.session_keys_job, "session_keys.sql"),
+    (exploration.users_per_device_exact, "users_per_device.sql"),
+    (evaluation.class_report, "class_report.sql"),
 ]
 
 

@@ -1,7 +1,14 @@
 """Sources and sinks: round trips, raw line parsing and saved lookups."""
 
-from vectorloom.sources.delimited import delimited_text_scan, parse_trip_lines, valid_record_counts
-from vectorloom.sources.files import csv_scan, csv_sink, parquet_sink, persisted_lookup, text_sink
+import time
+
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from vectorloom.session import input_version, job_dir
+from vectorloom.sources.delimited import delimited_text_scan, parse_trip_lines, split_fields, valid_record_counts
+from vectorloom.sources.files import csv_scan, csv_sink, parquet_scan, parquet_sink, persisted_lookup, text_sink
 
 # Made-up raw export lines covering the dirty cases.
 RAW = [
@@ -65,3 +72,40 @@ def test_persisted_lookup_is_never_rebuilt(spark, tmp_path):
     again = persisted_lookup(spark, path, lambda: spark.createDataFrame([("b", 2)], "k string, v int"))
     assert [tuple(r) for r in first.collect()] == [("a", 1)]
     assert [tuple(r) for r in again.collect()] == [("a", 1)]
+
+
+def test_partly_saved_lookup_is_built_anew(spark, tmp_path):
+    path = tmp_path / "dict"
+    build = lambda: spark.range(100).repartition(4)
+    assert persisted_lookup(spark, str(path), build).count() == 100
+    # As a failed run leaves it: no success marker and a part missing.
+    (path / "_SUCCESS").rename(tmp_path / "marker")
+    next(path.glob("part-*.parquet")).rename(tmp_path / "part")
+    assert persisted_lookup(spark, str(path), build).count() == 100
+
+
+def test_saved_outputs_follow_the_input(spark, tmp_path, monkeypatch):
+    remote = job_dir(spark, "x", "s3a://bucket/tables/")
+    local = job_dir(spark, "x", "tables")
+    monkeypatch.chdir(tmp_path)
+    assert job_dir(spark, "x", "s3a://bucket/tables") == remote
+    assert job_dir(spark, "x", "tables") != local
+    spark.range(3).write.parquet("t")
+    first = input_version(spark.read.parquet("t"))
+    assert input_version(spark.read.parquet("t")) == first
+    spark.range(4).write.mode("overwrite").parquet("t")
+    assert input_version(spark.read.parquet("t")) != first
+
+
+def test_many_commas_split_quickly(spark):
+    line = "a," * 40_000 + '"b,c"'
+    started = time.monotonic()
+    fields = spark.createDataFrame([(line,)], "l string").select(split_fields(F.col("l")).alias("f")).first()["f"]
+    assert len(fields) == 40_001 and fields[-1] == '"b,c"'
+    assert time.monotonic() - started < 5
+
+
+def test_parquet_scan_keeps_vectors(spark, tmp_path):
+    df = spark.createDataFrame([(1, Vectors.sparse(5, [1], [2.0])), (2, None)], T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", VectorUDT())]))
+    parquet_sink(df, str(tmp_path / "v"))
+    assert {r["k"]: r["v"] for r in parquet_scan(spark, str(tmp_path / "v")).collect()} == {1: Vectors.sparse(5, [1], [2.0]), 2: None}

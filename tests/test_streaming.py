@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from vectorloom.plans.sessions import session_rollup
 from vectorloom.sources.delimited import parse_trip_lines, valid_trip_rows
-from vectorloom.streaming.session_stream import read_session_rollup, run_session_rollup_stream
-from vectorloom.streaming.trip_stream import read_ingested_rows, read_quarantine, run_trip_ingest_stream
+from vectorloom.streaming.session_stream import read_session_rollup, run_session_rollup_stream, session_rollup_stream
+from vectorloom.streaming.trip_stream import read_ingested_rows, read_quarantine, run_trip_ingest_stream, trip_csv_ingest_stream
 
 
 def _write_parts(df, folder, n, prefix):
@@ -34,12 +34,12 @@ def test_session_stream_with_restart(spark, sf001, tmp_path):
     half = len(files) // 2
     for i, f in enumerate(files[:half]):
         os.link(f, source / f"clicks-{i}.parquet")
-    run_session_rollup_stream(spark, str(source), table, checkpoint, compact_every=2)
+    run_session_rollup_stream(spark, str(source), table, checkpoint, files_per_batch=1, compact_every=2)
     # Stop, then more files arrive and the stream restarts from its checkpoint.
     for i, f in enumerate(files[half:], start=half):
         os.link(f, source / f"clicks-{i}.parquet")
-    run_session_rollup_stream(spark, str(source), table, checkpoint, compact_every=3)
-    run_session_rollup_stream(spark, str(source), table, checkpoint, compact_every=3)
+    run_session_rollup_stream(spark, str(source), table, checkpoint, files_per_batch=1, compact_every=3)
+    run_session_rollup_stream(spark, str(source), table, checkpoint, files_per_batch=1, compact_every=3)
     got = sorted(map(tuple, read_session_rollup(spark, table).collect()), key=str)
     want = sorted(map(tuple, session_rollup(clicks).collect()), key=str)
     assert got == want
@@ -60,3 +60,16 @@ def test_trip_ingest_stream_matches_batch(spark, sf001, tmp_path):
     assert got == want
     quarantined = read_quarantine(spark, out)
     assert quarantined.where(F.col("line").startswith('"TripType"')).count() == 0
+
+
+def test_folder_tables_stream_like_files(spark, sf001, tmp_path):
+    tables = tmp_path / "tables"
+    clicks = spark.read.parquet(os.path.join(sf001, "web_sessions.parquet"))
+    lines = spark.read.parquet(os.path.join(sf001, "trip_csv_lines.parquet"))
+    clicks.repartition(5).write.parquet(str(tables / "web_sessions.parquet"))
+    lines.repartition(5).write.parquet(str(tables / "trip_csv_lines.parquet"))
+    want = sorted(map(tuple, session_rollup(clicks).collect()), key=str)
+    assert sorted(map(tuple, session_rollup_stream(spark, str(tables)).collect()), key=str) == want
+    assert sorted(map(tuple, session_rollup_stream(spark, sf001).collect()), key=str) == want
+    rows = trip_csv_ingest_stream(spark, str(tables))
+    assert rows.count() == valid_trip_rows(parse_trip_lines(lines)).count()

@@ -63,11 +63,9 @@ def bag_from_entries(entries: Column) -> Column:
     Words sort ascending by code point; duplicates are repeated n times. An
     empty list gives ''.
     """
-    ordered = F.sort_array(F.filter(entries, lambda e: e["word"].isNotNull()))
-    return F.array_join(
-        F.flatten(F.transform(ordered, lambda e: F.array_repeat(e["word"], e["n"].cast("int")))),
-        " ",
-    )
+    ordered = F.sort_array(F.filter(entries, lambda e: e["word"].isNotNull() & (e["n"] > 0)))
+    repeated = lambda e: F.concat(e["word"], F.repeat(F.concat(F.lit(" "), e["word"]), (e["n"] - 1).cast("int")))
+    return F.array_join(F.transform(ordered, repeated), " ")
 
 
 def sorted_bags(counts: DataFrame, keys: Sequence[str], out: str = "bag") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml import Transformer
 from pyspark.ml.feature import (
     DCT,
     Bucketizer,
@@ -15,6 +16,7 @@ from pyspark.ml.feature import (
     StringIndexer,
     VectorAssembler,
 )
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,22 +95,33 @@ def l2_normalize(df: DataFrame, input_col: str, output_col: str) -> DataFrame:
     return Normalizer(p=2.0, inputCol=input_col, outputCol=output_col).transform(df)
 
 
-def polynomial_expand(df: DataFrame, input_col: str, output_col: str, degree: int = 2, max_width: int = 1_000_000) -> DataFrame:
+def _with_nulls(stage: Transformer, df: DataFrame, input_col: str, output_col: str) -> DataFrame:
+    """Apply a vector stage that rejects NULL; a NULL vector gives NULL."""
+    filled = f"__{output_col}_filled"
+    source = F.coalesce(F.col(input_col), array_to_vector(F.array(F.lit(0.0))))
+    out = stage.setInputCol(filled).setOutputCol(output_col).transform(df.withColumn(filled, source))
+    return out.withColumn(output_col, F.when(F.col(input_col).isNotNull(), F.col(output_col))).drop(filled)
+
+
+def polynomial_expand(
+    df: DataFrame, input_col: str, output_col: str, degree: int = 2, max_width: int | None = 1_000_000
+) -> DataFrame:
     """All products of up to ``degree`` inputs, without the constant term.
 
     The output width grows as C(n + degree, degree) - 1; expansions wider
-    than ``max_width`` are refused.
+    than ``max_width`` are refused. A NULL vector gives NULL.
     """
-    first = df.select(F.unwrap_udt(F.col(input_col)).alias("u")).limit(1).collect()
+    known = df.where(F.col(input_col).isNotNull())
+    first = known.select(F.unwrap_udt(F.col(input_col)).alias("u")).limit(1).collect() if max_width else []
     if first:
         u = first[0]["u"]
         n = u["size"] if u["type"] == 0 else len(u["values"])
         width = math.comb(n + degree, degree) - 1
         if width > max_width:
             raise ValueError(f"polynomial expansion of {n} features to degree {degree} gives {width} > {max_width} slots")
-    return PolynomialExpansion(degree=degree, inputCol=input_col, outputCol=output_col).transform(df)
+    return _with_nulls(PolynomialExpansion(degree=degree), df, input_col, output_col)
 
 
 def dct(df: DataFrame, input_col: str, output_col: str, inverse: bool = False) -> DataFrame:
-    """Orthonormal DCT-II (or its inverse) of each vector."""
-    return DCT(inverse=inverse, inputCol=input_col, outputCol=output_col).transform(df)
+    """Orthonormal DCT-II (or its inverse) of each vector; NULL stays NULL."""
+    return _with_nulls(DCT(inverse=inverse), df, input_col, output_col)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vectorloom.functions.vectors import compress, dense_from_entries
+from vectorloom.session import materialize
 
 
 # ---------------------------------------------------------------- filters
@@ -104,9 +105,11 @@ def ordinal_dictionary(df: DataFrame, col: str, out: str = "ordinal") -> DataFra
     """
     distinct = df.where(F.col(col).isNotNull()).select(col).distinct()
     ranged = distinct.repartitionByRange(F.col(col)).withColumn("__pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__pid").orderBy(F.col(col)))
-    ).persist()
+    # Written before the sizes are counted: a partition that is computed again after
+    # a loss could have other bounds.
+    local = materialize(
+        ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(F.col(col)))), "ordinals"
+    )
     sizes = sorted(
         (r["__pid"], r["__n"]) for r in local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n")).collect()
     )
@@ -189,7 +192,7 @@ def signed_pivot_vector(
     q = F.col(quantity)
     if layout == "overlap":
         slot = F.when(q >= 0, F.col("__ord") - 1).otherwise(2 * F.col("__ord") - 1)
-        width = 2 * d + 1
+        width = 2 * d
     else:
         slot = F.when(q >= 0, F.col("__ord") - 1).otherwise(d + F.col("__ord") - 1)
         width = 2 * d

@@ -112,7 +112,8 @@ def bag_token_counts(word_counts: DataFrame, keys: Sequence[str], last_words: Da
         *keys,
         F.lit("").alias("token"),
         F.when(last.isNull(), F.lit(1))
-        .when(rtrimmed == F.lit(""), -(F.length(last) + 1))
+        # The whole bag is white space and has no token: slot_counts drops negative counts.
+        .when(rtrimmed == F.lit(""), F.lit(-(1 << 50)))
         .otherwise(-(F.length(last) - F.length(rtrimmed)))
         .cast("long")
         .alias("n"),
@@ -121,12 +122,12 @@ def bag_token_counts(word_counts: DataFrame, keys: Sequence[str], last_words: Da
 
 
 def slot_counts(token_counts: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """``(keys, slot, tf)``: token counts summed per hashed slot (non-zero only)."""
+    """``(keys, slot, tf)``: token counts summed per hashed slot (positive only)."""
     hashed = hash_slots(token_counts, "token", width)
     return (
         hashed.groupBy(*keys, "slot")
         .agg(F.sum("n").cast("double").alias("tf"))
-        .where(F.col("tf") != 0.0)
+        .where(F.col("tf") > 0.0)
     )
 
 

@@ -11,6 +11,8 @@ model that scoring rows reuse.
 
 from __future__ import annotations
 
+import os
+
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
@@ -22,7 +24,7 @@ from vectorloom.functions.scalar import repeat_count, signed_text
 from vectorloom.functions.vectors import vectors_from_blocks
 from vectorloom.operators.features import FREQUENCY_EDGES, bucketize
 from vectorloom.operators.metrics import neg_log
-from vectorloom.operators.models import FIT_ROWS_PER_PARTITION, random_forest
+from vectorloom.operators.models import FIT_ROWS_PER_PARTITION, FittedClassifier, load_forest, random_forest, save_forest
 from vectorloom.operators.relational import (
     filter_not_sentinel,
     filter_present_nonzero,
@@ -37,8 +39,8 @@ from vectorloom.operators.text import (
     slot_counts,
     tokens_expr,
 )
-from vectorloom.session import job_dir, materialize, read_table, spread
-from vectorloom.sources.files import csv_sink, persisted_lookup
+from vectorloom.session import input_version, job_dir, materialize, read_table
+from vectorloom.sources.files import csv_sink, path_exists, persisted_lookup
 
 DEPARTMENT_WIDTH = 1000
 WEEKDAY_WIDTH = 7
@@ -63,7 +65,7 @@ def visit_word_counts(lines: DataFrame) -> DataFrame:
     ``weekday`` and ``trip_type`` are the greatest seen with that word; a
     visit whose kept lines have no words still appears with a NULL word.
     """
-    kept = kept_lines(spread(lines))
+    kept = kept_lines(lines)
     n = F.col("scan_count")
     entries = word_entries(signed_text(F.col("department_description"), n), repeat_count(n))
     label = F.col("trip_type") if "trip_type" in lines.columns else F.lit(None).cast("int")
@@ -222,19 +224,48 @@ def holdout_report(spark: SparkSession, lines: DataFrame, weights=(0.7, 0.3), se
 # ---------------------------------------------------------------- jobs
 
 
+def _model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of a model fitted on these very labelled lines: lines written anew since have their own."""
+    return os.path.join(job_dir(spark, name, data_dir), input_version(read_table(spark, data_dir, "trip_lines")))
+
+
+def saved_text_model(spark: SparkSession, data_dir: str) -> BasketTextModel:
+    """The text model of the labelled lines: loaded where it is saved, else fitted and saved."""
+    path = _model_dir(spark, data_dir, "basket_text_model")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        fit_basket_text(spark, visit_word_counts(read_table(spark, data_dir, "trip_lines"))).save(path)
+    return BasketTextModel.load(spark, path)
+
+
+def saved_forest(spark: SparkSession, data_dir: str) -> FittedClassifier:
+    """The forest fitted on all labelled visits: loaded where it is saved, else fitted and saved."""
+    path = _model_dir(spark, data_dir, "basket_forest")
+    # The labels are written last, so a complete model has them.
+    if not path_exists(spark, f"{path}/labels/_SUCCESS"):
+        model = saved_text_model(spark, data_dir)
+        vectors = basket_vectors(visit_word_counts(read_table(spark, data_dir, "trip_lines")), model)
+        table = materialize(vectors, "visit_vectors", FIT_ROWS_PER_PARTITION).persist()
+        save_forest(random_forest(table), path)
+        table.unpersist()
+    return load_forest(spark, path)
+
+
 def basket_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled visit vectors; the fitted text model is saved for scoring."""
-    vectors, _ = basket_features(
-        spark, read_table(spark, data_dir, "trip_lines"), job_dir(spark, "basket_text_model", data_dir)
-    )
+    vectors, _ = basket_features(spark, read_table(spark, data_dir, "trip_lines"), _model_dir(spark, data_dir, "basket_text_model"))
     return vectors.select(KEY, "label", "features")
 
 
 def basket_features_unlabelled_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visit vectors of the lines to score, weighted by the labelled fit."""
-    _, model = basket_features(spark, read_table(spark, data_dir, "trip_lines"))
+    """Visit vectors of the lines to score, weighted by the saved labelled fit."""
     counts = visit_word_counts(read_table(spark, data_dir, "trip_lines_unlabelled"))
-    return basket_vectors(counts, model).select(KEY, "features")
+    return basket_vectors(counts, saved_text_model(spark, data_dir)).select(KEY, "features")
+
+
+def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits to score with the saved forest's prediction and class probabilities."""
+    scored = saved_forest(spark, data_dir).score(basket_features_unlabelled_job(spark, data_dir))
+    return scored.select(KEY, "features", "predicted_label", "probability_with_label")
 
 
 def fineline_bucket_map_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -263,13 +294,9 @@ def basket_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_scoring_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Fit on all labelled visits, score the unlabelled ones, export the
-    38-class probability table as headed CSV."""
-    vectors, model = basket_features(spark, read_table(spark, data_dir, "trip_lines"))
-    fitted = random_forest(materialize(vectors, "visit_vectors", FIT_ROWS_PER_PARTITION).persist())
-    to_score = basket_vectors(visit_word_counts(read_table(spark, data_dir, "trip_lines_unlabelled")), model)
-    scored = fitted.score(to_score.select(KEY, "features"))
-    table = scored.select(
+    """Score the unlabelled visits with the forest of all labelled ones and
+    export the 38-class probability table as headed CSV."""
+    table = score_batch(spark, data_dir).select(
         F.lit("scoring").alias("run_id"),
         KEY,
         *class_columns(lambda n: F.try_element_at(F.col("probability_with_label"), F.lit(str(n)))),

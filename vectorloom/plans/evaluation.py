@@ -52,6 +52,27 @@ def run_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.log_loss_from_p(scored, F.col("p_true"), RUN)
 
 
+def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model run and trip type: true, predicted and matching visits, precision, recall and F-measure."""
+    scores = read_table(spark, data_dir, "trip_scores").select("run_id", "trip_type", "predicted_trip_type")
+    hit = F.col("trip_type") == F.col("predicted_trip_type")
+    entry = lambda label, true, predicted: F.struct(
+        F.col(label).alias("trip_type"), F.lit(true).alias("true"), F.lit(predicted).alias("predicted"), (hit & F.lit(bool(true))).alias("hit")
+    )
+    sides = F.explode(F.array(entry("trip_type", 1, 0), entry("predicted_trip_type", 0, 1))).alias("e")
+    counts = (
+        scores.select("run_id", sides)
+        .groupBy("run_id", "e.trip_type")
+        .agg(F.sum("e.true").alias("visits"), F.sum("e.predicted").alias("predicted"), F.count_if("e.hit").alias("hits"))
+    )
+    return counts.select(
+        "*",
+        F.try_divide("hits", "predicted").alias("precision"),
+        F.try_divide("hits", "visits").alias("recall"),
+        (2 * F.col("hits") / (F.col("visits") + F.col("predicted"))).alias("f_measure"),
+    )
+
+
 def evaluation_report(spark: SparkSession, data_dir: str, show: int = 5) -> DataFrame:
     """Log loss, accuracy and row count per run; prints a few scored rows per run."""
     scored = true_class_probability(_scores(spark, data_dir))

@@ -12,7 +12,7 @@ from vectorloom.functions.scalar import repeat_signed_token
 from vectorloom.operators import approximate, relational
 from vectorloom.operators.features import DURATION_EDGES, bucketize, equal_width_buckets
 from vectorloom.plans import baskets, sessions
-from vectorloom.session import job_dir, read_table, spread
+from vectorloom.session import job_dir, read_table
 from vectorloom.sources.files import csv_sink, parquet_sink, persisted_lookup, text_sink
 
 LINE_ORDER = (
@@ -44,7 +44,7 @@ def visit_department_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_action_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the sorted bag of '_action_type_detail' tokens."""
-    clicks = spread(read_table(spark, data_dir, "web_sessions"))
+    clicks = read_table(spark, data_dir, "web_sessions")
     cols = [F.col(c) for c in sessions.ACTION_COLS]
     return sorted_concat_multi(clicks, ["user_id"], cols, "bag")
 
@@ -216,6 +216,12 @@ def users_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_distinct(clicks, "device_type", "user_id", 0.01, "users")
 
 
+def users_per_device_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct users per device type."""
+    clicks = read_table(spark, data_dir, "web_sessions")
+    return clicks.groupBy("device_type").agg(F.count_distinct("user_id").alias("users"))
+
+
 def heavy_fineline_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-group codes holding at least 1% of all lines, with their line counts."""
     return approximate.heavy_hitters(_both_lines(spark, data_dir), "fineline_number", 0.01, "count")

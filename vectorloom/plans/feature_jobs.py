@@ -3,7 +3,6 @@ counts, IDF weights, indexers, encoders, assembly and normalisation."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorIndexer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from vectorloom.functions.vectors import vector_entries
 from vectorloom.operators import features, text
 from vectorloom.operators.sampling import random_split
 from vectorloom.plans import baskets, sessions
-from vectorloom.session import read_table, spread
+from vectorloom.session import read_table
 
 
 def _profiles(spark, data_dir):
@@ -59,11 +58,6 @@ def profile_small_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.assemble(hashed, ["__flow", "signup_method_v", "signup_app_v"], "features").select("id", "features")
 
 
-def visit_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    vectors, _ = baskets.basket_features(spark, read_table(spark, data_dir, "trip_lines"))
-    return features.string_index_table(vectors, "label")
-
-
 def visit_label_index_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label index table computed from the visit keys alone (no vectors)."""
     counts = baskets.visit_word_counts(read_table(spark, data_dir, "trip_lines"))
@@ -93,7 +87,7 @@ def action_bag_tfidf(spark: SparkSession, data_dir: str, width: int = 2000, use_
     from vectorloom.functions.vectors import vectors_from_blocks
     from vectorloom.operators.text import apply_idf, bag_token_counts, idf_weights, slot_counts
 
-    counts = sessions.user_word_counts(spread(read_table(spark, data_dir, "web_sessions"))).persist()
+    counts = sessions.user_word_counts(read_table(spark, data_dir, "web_sessions")).persist()
     keys = sessions.user_keys(counts).persist()
     n_users = keys.count()
     words = counts.where(F.col("kind") == sessions.KIND_ACTION).select("user_id", "word", "n")
@@ -145,11 +139,6 @@ def visit_vector_categories(spark: SparkSession, data_dir: str, max_categories:
     return vector_categories(spark, vectors, baskets.BASKET_WIDTH, max_categories)
 
 
-def fit_vector_indexer(vectors: DataFrame, max_categories: int = 2, features_col: str = "features"):
-    """The stock ``VectorIndexer`` (fitted, for use in a pipeline)."""
-    return VectorIndexer(inputCol=features_col, outputCol="indexed", maxCategories=max_categories).fit(vectors)
-
-
 def visit_parts(spark: SparkSession, data_dir: str, weights=(0.7, 0.3), seed: int = 42) -> DataFrame:
     """Repeatable hash split of the visits into parts by weight."""
     counts = baskets.visit_word_counts(read_table(spark, data_dir, "trip_lines"))

@@ -26,7 +26,7 @@ from vectorloom.functions.aggregates import bag_from_entries
 from vectorloom.functions.scalar import UNKNOWN_MARKER, delete_commas, replace_value, words
 from pyspark.ml.functions import array_to_vector
 
-from vectorloom.functions.vectors import compress_vector, vectors_from_blocks
+from vectorloom.functions.vectors import compress_vector, vector_entries, vectors_from_blocks
 from vectorloom.operators.features import DURATION_EDGES, bucketize, l2_normalize
 from vectorloom.operators.text import (
     apply_idf,
@@ -35,8 +35,8 @@ from vectorloom.operators.text import (
     slot_counts,
     tokens_expr,
 )
-from vectorloom.session import job_dir, read_table, spread
-from vectorloom.sources.files import csv_sink, parquet_sink
+from vectorloom.session import input_version, job_dir, read_table
+from vectorloom.sources.files import csv_sink, parquet_sink, persisted_lookup
 
 ACTION_COLS = ("action", "action_type", "action_detail")
 ACTION_WIDTH = 2000
@@ -65,13 +65,13 @@ def clean_actions(sessions: DataFrame, marker: str = UNKNOWN_MARKER, value: str
 
 
 def action_tokens(sessions: DataFrame) -> DataFrame:
-    """Add ``token_a`` ('_a_t_d_b') and ``token_b`` ('_a_t_d') per click.
+    """Add ``token_a`` ('_a_t_d_b') and ``token_b`` ('_a_t_d') per row with a ``__bucket``.
 
     Rows with a NULL action get NULL tokens. Parts have commas deleted;
     NULL type, detail or bucket give an empty part. The bucket is written
     like '3.0'.
     """
-    cleaned = bucketize(clean_actions(sessions), "secs_elapsed", "__bucket", DURATION_EDGES)
+    cleaned = clean_actions(sessions)
     part = lambda c: F.coalesce(delete_commas(F.col(c)), F.lit(""))
     token_b = F.concat(
         F.lit("_"), delete_commas(F.col("action")),
@@ -89,33 +89,31 @@ def action_tokens(sessions: DataFrame) -> DataFrame:
 def _entries(kind: str, text) -> F.Column:
     return F.transform(
         F.coalesce(words(text), F.array().cast("array<string>")),
-        lambda w: F.struct(F.lit(kind).alias("kind"), w.alias("word"), F.lit(1).cast("long").alias("n")),
+        lambda w: F.struct(F.lit(kind).alias("kind"), w.alias("word")),
     )
 
 
 def user_word_counts(sessions: DataFrame) -> DataFrame:
     """``(user_id, kind, word, n)``: the whole click log in bounded form.
 
-    kind 'a' / 'b' are words of the two action bags; one 'd' row per user
-    carries the greatest device as the word and the click count as n. Both
-    aggregations combine map-side, so the size is bounded by the distinct
-    words per user, not by clicks.
+    kind 'a' / 'b' are words of the two action bags; 'd' rows carry a device
+    and the user's clicks on it. The log is read once and equal clicks of a
+    user are counted on each mapper before any text is built, so the size is
+    bounded by the distinct clicks per user, not by their number.
     """
-    tokens = action_tokens(sessions)
+    bucketed = bucketize(sessions, "secs_elapsed", "__bucket", DURATION_EDGES)
+    clicks = bucketed.groupBy("user_id", *ACTION_COLS, "__bucket", "device_type").agg(F.count(F.lit(1)).alias("n"))
+    tokens = action_tokens(clicks)
+    device = F.array(F.struct(F.lit(KIND_DEVICE).alias("kind"), F.col("device_type").alias("word")))
     entries = F.concat(
         _entries(KIND_ACTION, F.col("token_a")),
         _entries(KIND_ACTION_WO_BUCKET, F.col("token_b")),
+        device,
     )
-    exploded = tokens.select("user_id", F.explode(entries).alias("e"))
-    words_per_user = exploded.groupBy("user_id", F.col("e.kind").alias("kind"), F.col("e.word").alias("word")).agg(
-        F.sum("e.n").alias("n")
+    exploded = tokens.select("user_id", F.explode(entries).alias("e"), "n")
+    return exploded.groupBy("user_id", F.col("e.kind").alias("kind"), F.col("e.word").alias("word")).agg(
+        F.sum("n").alias("n")
     )
-    per_user = sessions.groupBy("user_id").agg(
-        F.lit(KIND_DEVICE).alias("kind"),
-        F.max("device_type").alias("word"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    return words_per_user.unionByName(per_user)
 
 
 def _kind_entries(kind: str):
@@ -135,7 +133,7 @@ def rollup_from_counts(counts: DataFrame) -> DataFrame:
 
 def session_rollup(sessions: DataFrame) -> DataFrame:
     """``(user_id, agg_action, agg_action_wo_buck, agg_device_first, count)``."""
-    return rollup_from_counts(user_word_counts(spread(sessions)))
+    return rollup_from_counts(user_word_counts(sessions))
 
 
 def user_keys(counts: DataFrame) -> DataFrame:
@@ -168,7 +166,7 @@ def session_vectors(spark: SparkSession, sessions: DataFrame) -> SessionVectors:
 
     Both IDF weightings are fitted on the whole roll-up (N = users).
     """
-    counts = user_word_counts(spread(sessions)).persist()
+    counts = user_word_counts(sessions).persist()
     keys = user_keys(counts).persist()
     n_users = keys.count()
 
@@ -282,22 +280,35 @@ def session_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_rollup(read_table(spark, data_dir, "web_sessions"))
 
 
+def saved_session_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session feature table of this very click log: read where it is saved, else built and saved.
+
+    A click log that was written anew since has a table of its own.
+    """
+    clicks = read_table(spark, data_dir, "web_sessions")
+    path = os.path.join(job_dir(spark, "session_vectors", data_dir), input_version(clicks))
+    return persisted_lookup(spark, path, lambda: session_vectors(spark, clicks).vectors)
+
+
 def session_features_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Session vectors per user, saved as a Parquet feature table.
+    """Session vectors per user, saved as a Parquet feature table that the profile jobs read.
 
-    Returns the table read back from ``output_path`` (default: a folder under
-    the shared working directory).
+    With an ``output_path`` the table is written there as well and read back.
     """
-    sv = session_vectors(spark, read_table(spark, data_dir, "web_sessions"))
-    path = output_path or job_dir(spark, "session_features", data_dir)
-    return parquet_sink(sv.vectors, path)
+    vectors = saved_session_vectors(spark, data_dir)
+    return parquet_sink(vectors, output_path) if output_path else vectors
+
+
+def session_vector_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The non-zero slots of every user's session vector in long form."""
+    entry = F.explode(vector_entries(F.col("session_features"))).alias("e")
+    return saved_session_vectors(spark, data_dir).select("user_id", entry).select("user_id", "e.slot", "e.value")
 
 
 def profile_features_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Labelled 4183-slot profile vectors, written as CSV (vector as text) and Parquet."""
-    sv = session_vectors(spark, read_table(spark, data_dir, "web_sessions"))
     profiles = read_table(spark, data_dir, "user_profiles")
-    out = profile_vectors(profiles, sv.vectors)
+    out = profile_vectors(profiles, saved_session_vectors(spark, data_dir))
     root = output_dir or job_dir(spark, "profile_features", data_dir)
     # Compute once: the CSV copy is written from the saved Parquet table.
     saved = parquet_sink(out, os.path.join(root, "parquet"))

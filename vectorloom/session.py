@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -49,19 +51,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def _default_root(spark: SparkSession) -> str:
+    """Working folder of a session that names none: temporary for a local run,
+    the user's home on the default file system for a cluster."""
+    context = spark.sparkContext
+    if re.match(r"local(\[|$)", context.master):
+        return tempfile.mkdtemp(prefix="vectorloom-")
+    files = context._jvm.org.apache.hadoop.fs.FileSystem.get(context._jsc.hadoopConfiguration())
+    return files.getHomeDirectory().toString() + "/.vectorloom"
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder every executor can reach, for written tables and models.
 
     The root is the cluster's ``spark.checkpoint.dir`` (stable across runs,
-    so saved dictionaries are found again). When the session has none, as in
-    a local test, a fresh folder is created and registered as the
-    checkpoint directory of this session.
+    so saved dictionaries are found again). When the session has none, a
+    default folder is registered as the checkpoint directory of this session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vectorloom-"))
+        spark.sparkContext.setCheckpointDir(_default_root(spark))
         root = spark.sparkContext.getCheckpointDir()
     path = os.path.join(root, "vectorloom", *parts)
     return path
@@ -71,36 +82,26 @@ def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     """The output folder of job ``name`` over the tables in ``data_dir``.
 
     Keyed by the input location, so a rerun over the same tables finds its
-    saved outputs again while another input never reads them.
+    saved outputs again while another input never reads them. A location with
+    a scheme (``s3a://...``) is taken as it is, a local one as absolute path.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    location = data_dir.rstrip("/") if re.match(r"[A-Za-z][\w+.-]*:/", data_dir) else os.path.abspath(data_dir)
+    digest = hashlib.sha1(location.encode()).hexdigest()[:16]
     return shared_dir(spark, name, digest)
 
 
+def input_version(table: DataFrame) -> str:
+    """Digest of the names, sizes and times of a table's files: it changes when the table is written anew."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    total = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+    return hashlib.sha1(str(total).encode()).hexdigest()[:16]
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A not-yet-existing folder under :func:`shared_dir`, unique per call."""
     return shared_dir(spark, *parts, uuid.uuid4().hex)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a thinly split input enough partitions for every core.
-
-    A scan gets one task per file split; a small table stored in a couple of
-    row groups would otherwise run its per-row work on a couple of cores.
-    Inputs that already have at least one partition per core (any large
-    table) pass through unchanged, so no shuffle is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the scan as is.
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def materialize(df: DataFrame, name: str, rows_per_partition: int | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 

@@ -89,16 +89,24 @@ def text_sink(df: DataFrame, path: str, cols: Sequence[str] | None = None, sep:
     return df.sparkSession.read.text(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds a file or folder at ``path``; any other trouble is an error."""
+    try:
+        spark.read.schema("value string").text(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def persisted_lookup(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Load the table saved at ``path``; build and save it when there is none.
 
-    An existing saved table is never overwritten, even if the data it was
-    built from has changed since. A folder left half-written by a failed run
-    (no readable Parquet) is rebuilt.
+    A completely saved table is never overwritten, even if the data it was
+    built from has changed since. A folder that a failed run left without its
+    success marker is written anew.
     """
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        pass
-    build().write.mode("overwrite").parquet(path)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from vectorloom.sources.delimited import parse_trip_lines, quarantined_lines, valid_trip_rows
-from vectorloom.streaming.common import batch_path, file_stream, run_available, stream_state_dir
+from vectorloom.streaming.common import FILES_PER_BATCH, batch_path, file_stream, run_available, stream_state_dir
 
 
 def write_parsed_batch(rows_dir: str, quarantine_dir: str):
@@ -26,13 +26,12 @@ def write_parsed_batch(rows_dir: str, quarantine_dir: str):
 
 def run_trip_ingest_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     output_dir: str,
     checkpoint_dir: str,
-    file_glob: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
-    lines = file_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    lines = file_stream(spark, source, files_per_batch)
     handler = write_parsed_batch(os.path.join(output_dir, "rows"), os.path.join(output_dir, "quarantine"))
     run_available(lines.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir))
 
@@ -49,5 +48,5 @@ def trip_csv_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw export into typed rows and a quarantine; returns the typed rows."""
     state = stream_state_dir(spark, "trip_csv_ingest", data_dir)
     out, checkpoint = os.path.join(state, "out"), os.path.join(state, "checkpoint")
-    run_trip_ingest_stream(spark, data_dir, out, checkpoint, "trip_csv_lines.parquet")
+    run_trip_ingest_stream(spark, os.path.join(data_dir, "trip_csv_lines.parquet"), out, checkpoint)
     return read_ingested_rows(spark, out)
