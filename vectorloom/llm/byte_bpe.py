@@ -142,8 +142,9 @@ class ByteBpe:
             # One for each task: an idle Python worker keeps no memory.
             encoder = _WordEncoder(definition.value, np.array([len(token) for token in table.value]))
             for batch in batches:
-                slices = range(0, max(1, len(batch)), ROWS)
-                yield pa.concat_arrays([encoder.encode(batch.slice(at, ROWS).to_pylist()) for at in slices])
+                for at in range(0, len(batch), ROWS):
+                    yield encoder.encode(batch.slice(at, ROWS).to_pylist())
+            pa.default_memory_pool().release_unused()
 
         return encode(text)
 

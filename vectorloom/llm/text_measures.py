@@ -77,8 +77,10 @@ def text_measures(text: Column) -> Column:
     @F.arrow_udf("struct<" + ", ".join(f"{name}: long" for name in MEASURES) + ">")
     def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = [measure(text.as_py() or b"") for text in batch.cast(pa.binary())]
+            # Text by text, so that a batch isn't held a second time.
+            rows = [measure((text.as_py() or "").encode()) for text in batch]
             columns = [pa.array(column, pa.int64()) for column in zip(*rows)] or [pa.array([], pa.int64())] * len(MEASURES)
             yield pa.StructArray.from_arrays(columns, list(MEASURES))
+        pa.default_memory_pool().release_unused()
 
     return measures(text)
