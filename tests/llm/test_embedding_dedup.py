@@ -30,7 +30,8 @@ def test_recall_and_odd_rows(spark, sf01):
     rows = [(r.vec_id, r.embedding) for r in read_table(spark, sf01, "embeddings").where("embedding is not null").collect()]
     ids = [i for i, _ in rows]
     linked = all_links([v for _, v in rows])
-    odd = [(10**6, None), (10**6 + 1, []), (10**6 + 2, [0.0] * 64), (10**6 + 3, [math.nan] * 64), (10**6 + 4, [None, 1.0]), (10**6 + 5, [math.inf, 1.0]), (10**6 + 6, [1.0, 2.0])]
+    unusable = [None, [], [0.0] * 64, [math.nan] * 64, [None, 1.0], [math.inf, 1.0], [1.0, 2.0]]
+    odd = [(10**6 + k, v) for k, v in enumerate(unusable)]
     table = spark.createDataFrame([(i, v, "x") for i, v in rows + odd], "vec_id long, embedding array<float>, node string")
     found = {r.vec_id: r for r in similar_vectors(table).collect()}
     assert len(found) == len(rows) + len(odd)

@@ -102,9 +102,15 @@ def fit_url_model(labelled: DataFrame) -> PipelineModel:
     """Fit the regression on a small table with ``url`` and ``label``."""
     hashing = HashingTF(inputCol="url_grams", outputCol="url_features", numFeatures=PLACES, binary=True)
     regression = LogisticRegression(
-        featuresCol="url_features", labelCol="label", predictionCol="url_class", probabilityCol="url_chance",
-        rawPredictionCol="url_margin", regParam=0.002, standardization=False, maxIter=40,
-    )
+        featuresCol="url_features",
+        labelCol="label",
+        predictionCol="url_class",
+        probabilityCol="url_chance",
+        rawPredictionCol="url_margin",
+        regParam=0.002,
+        standardization=False,
+        maxIter=40,
+    )
     return Pipeline(stages=[hashing, regression]).fit(_with_grams(labelled).coalesce(1))
 
 
