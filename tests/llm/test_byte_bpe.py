@@ -1,4 +1,4 @@
-"""Byte-level BPE against the reference encoder, and exact round trips."""
+"""Byte-level BPE against the tiktoken library, and exact round trips."""
 
 import tiktoken
 from pyspark.sql import functions as F
