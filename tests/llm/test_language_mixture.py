@@ -27,3 +27,12 @@ def test_mixed_and_odd_texts(spark, sf01):
     assert found[5] == found[6] and found[5].p.lang in profiles.languages
     nothing = learn_profiles(docs.limit(0))
     assert table.select(predicted_language(spark, nothing, F.col("text")).alias("p")).distinct().count() == 1
+
+
+def test_rare_languages_are_learned(spark):
+    # Made-up languages, each with letters of its own; the last ones are the rarest.
+    words = {f"x{k:02d}": " ".join(chr(0x4E00 + 40 * k + (7 * i) % 40) * 2 for i in range(60)) for k in range(70)}
+    rows = [(100 * k + copy, text, lang) for k, (lang, text) in enumerate(words.items()) for copy in range(1 + (k < 60))]
+    profiles = learn_profiles(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert profiles.languages == sorted(words)
+    assert [lang for lang, _ in profiles.predict(list(words.values()))] == list(words)

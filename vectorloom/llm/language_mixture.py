@@ -22,8 +22,8 @@ from vectorloom.session import read_table
 
 #: Documents of a language that its profile is learned from: about this many, picked by hashed id.
 TRAINING_DOCS = 3_000
-#: The commonest languages are learned, at most so many.
-MAX_LANGUAGES = 64
+#: Languages are counted and scored in blocks of so many, which bounds the memory in use.
+LANGUAGE_BLOCK = 64
 NO_LANGUAGE = "und"
 #: n-grams are hashed to this many places.
 PLACES = 1 << 16
@@ -64,13 +64,13 @@ def text_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return grams[inner], np.concatenate(([0], np.cumsum(np.diff(starts) - 3)))
 
 
-def slices(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in lists of about ``SLICE_CHARS`` characters."""
+def slices(texts: list[str], chars: int = SLICE_CHARS) -> Iterator[list[str]]:
+    """The texts in lists of about ``chars`` characters."""
     part, held = [], 0
     for text in texts:
         part.append(text)
         held += len(text)
-        if held >= SLICE_CHARS:
+        if held >= chars:
             yield part
             part, held = [], 0
     if part:
@@ -123,7 +123,8 @@ class LanguageProfiles:
     def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
         """Prediction and its share of each text; ``und`` and 0 for NULL and for texts without a letter."""
         known = [bool(text and self.languages and _LETTER.search(text)) for text in texts]
-        found = (answer for part in slices([t for t, k in zip(texts, known) if k]) for answer in self._mixed(part))
+        chars = SLICE_CHARS // max(1, -(-len(self.languages) // LANGUAGE_BLOCK))
+        found = (answer for part in slices([t for t, k in zip(texts, known) if k], chars) for answer in self._mixed(part))
         return (next(found) if k else (NO_LANGUAGE, 0.0) for k in known)
 
     def _mixed(self, texts: list[str]) -> list[tuple[str, float]]:
@@ -131,43 +132,59 @@ class LanguageProfiles:
         counts = -(-np.diff(starts) // STRETCH)
         first = np.concatenate(([0], np.cumsum(counts)))
         begins = np.repeat(starts[:-1] - first[:-1] * STRETCH, counts) + np.arange(first[-1]) * STRETCH
-        stretches = EVIDENCE * np.add.reduceat(self.log_chance[grams], begins).astype(float)
+        stretches = np.empty((len(begins), len(self.languages)))
+        for at in range(0, len(self.languages), LANGUAGE_BLOCK):
+            block = slice(at, at + LANGUAGE_BLOCK)
+            stretches[:, block] = EVIDENCE * np.add.reduceat(self.log_chance[:, block][grams], begins).astype(float)
         shares = mixture_shares(stretches, first[:-1])
         return [(self.languages[at], float(row[at])) for row, at in zip(shares, shares.argmax(axis=1))]
 
 
+def _gram_counts(counts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for language, found in counts.items():
+        places = np.flatnonzero(found)
+        columns = [pa.array(np.full(len(places), language, np.int32)), pa.array(places.astype(np.int32)), pa.array(found[places])]
+        yield pa.RecordBatch.from_arrays(columns, ["language", "place", "n"])
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
+    counts: dict[int, np.ndarray] = {}
     for batch in batches:
-        for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
-            counts.setdefault(lang, np.zeros(PLACES, np.int64))
-            counts[lang] += np.bincount(text_grams([text])[0], minlength=PLACES)
-    for lang, found in counts.items():
-        places = np.flatnonzero(found)
-        columns = [pa.array([lang] * len(places)), pa.array(places), pa.array(found[places])]
-        yield pa.RecordBatch.from_arrays(columns, ["lang", "place", "n"])
+        for language, text in zip(*(column.to_pylist() for column in batch.columns)):
+            if language not in counts and len(counts) == LANGUAGE_BLOCK:
+                yield from _gram_counts(counts)
+                counts = {}
+            counts.setdefault(language, np.zeros(PLACES, np.int64))
+            counts[language] += np.bincount(text_grams([text])[0], minlength=PLACES)
+    yield from _gram_counts(counts)
 
 
 def learn_profiles(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> LanguageProfiles:
-    """Profiles of the languages in ``lang``, from whole ``text`` of about ``training_docs`` documents each.
+    """Profiles of all languages in ``lang``, from whole ``text`` of about ``training_docs`` documents each.
 
     The sample of a language is fixed by the hash of ``doc_id``. Rows without
     text or language are left out.
     """
     docs = docs.where("lang is not null and text is not null")
-    sizes = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    sizes = sorted(map(tuple, docs.groupBy("lang").count().collect()))
+    languages = [lang for lang, _ in sizes]
+    log_chance = np.zeros((PLACES, len(languages)), np.float32)
     if not sizes:
-        return LanguageProfiles([], np.zeros((PLACES, 0), np.float32))
-    share = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, training_docs / n)])
+        return LanguageProfiles(languages, log_chance)
+    known = [(lang, at, training_docs / n) for at, (lang, n) in enumerate(sizes)]
+    known = docs.sparkSession.createDataFrame(known, "lang string, language int, share double")
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = docs.where(turn < F.coalesce(share[F.col("lang")], F.lit(0.0))).select("lang", "text")
-    counted = sample.mapInArrow(_count_grams, "lang string, place long, n long").groupBy("lang", "place").agg(F.sum("n").alias("n"))
-    rows = counted.toPandas()
-    languages = sorted(rows["lang"].unique())
-    counts = np.zeros((PLACES, len(languages)))
-    counts[rows["place"], np.searchsorted(languages, rows["lang"])] = rows["n"]
-    chance = (counts + 0.5) / (counts.sum(axis=0) + 0.5 * PLACES)
-    return LanguageProfiles(languages, np.log(chance).astype(np.float32))
+    sample = docs.join(F.broadcast(known), "lang").where(turn < F.col("share")).select("language", "text")
+    counted = sample.mapInArrow(_count_grams, "language int, place int, n long").groupBy("language", "place").agg(F.sum("n").alias("n"))
+    rows = counted.toArrow()
+    log_chance[rows["place"].to_numpy(), rows["language"].to_numpy()] = rows["n"].to_numpy()
+    found = np.unique(rows["language"].to_numpy())
+    if len(found) < len(languages):  # repeated ids can leave a language without a sample
+        languages, log_chance = [languages[at] for at in found], log_chance[:, found]
+    for at in range(0, len(languages), LANGUAGE_BLOCK):
+        counts = log_chance[:, at : at + LANGUAGE_BLOCK].astype(float)
+        log_chance[:, at : at + LANGUAGE_BLOCK] = np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * PLACES))
+    return LanguageProfiles(languages, log_chance)
 
 
 def predicted_language(spark: SparkSession, profiles: LanguageProfiles, text: Column) -> Column:
