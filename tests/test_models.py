@@ -1,14 +1,18 @@
 """Splits, metrics and model invariants."""
 
+import inspect
 import math
 
+import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from vectorloom.operators import metrics
 from vectorloom.operators.models import one_vs_rest, random_forest
 from vectorloom.operators.relational import signed_pivot_vector
 from vectorloom.operators.sampling import random_split
+from vectorloom.plans import tuning
 
 
 def test_split_ignores_partitioning(spark):
@@ -95,3 +99,22 @@ def test_ordinal_dictionary_across_partitions(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     want = {v: i + 1 for i, v in enumerate(sorted({v for v in values if v is not None}))}
     assert got == want
+
+
+def test_polynomial_sweep_fits_as_long_as_other_jobs(spark, monkeypatch):
+    rows = [(k, Vectors.dense([k % 3, k % 5]), "AB"[k % 2]) for k in range(40)]
+    table = spark.createDataFrame(rows, ["id", "features", "country_destination"])
+    steps = []
+
+    def recorded(*args, **kwargs):
+        call = inspect.signature(one_vs_rest).bind(*args, **kwargs)
+        call.apply_defaults()
+        steps.append(call.arguments["max_iter"])
+        raise InterruptedError
+
+    monkeypatch.setattr(tuning, "labelled_profiles", lambda *_: table)
+    monkeypatch.setattr(tuning, "one_vs_rest", recorded)
+    for degree in (1, 2):
+        with pytest.raises(InterruptedError):
+            tuning.polynomial_sweep(spark, "", (degree,))
+    assert steps == [100, 100]
