@@ -89,3 +89,11 @@ def test_long_chain_and_hub(spark):
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert {found[i] for i in range(100, 401)} == {100} and {found[i] for i in range(900, 950)} == {900}
     assert 7 not in found and 5 not in found
+
+
+def test_one_row_of_each_group_stays_with_odd_ids(spark):
+    texts = {name: " ".join(f"{name}{k}" for k in range(50)) for name in "abcd"}
+    rows = [(1, "a"), (1, "a"), (None, "b"), (None, "b"), (2, "c"), (3, "c"), (3, "d"), (None, "a")]
+    docs = spark.createDataFrame([(i, texts[name]) for i, name in rows], "doc_id long, text string")
+    kept = sorted((r.text[0], r.doc_id) for r in without_near_copies(docs).collect())
+    assert kept == [("a", 1), ("b", None), ("c", 2), ("d", 3)]

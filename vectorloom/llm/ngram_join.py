@@ -213,10 +213,17 @@ def similar_documents(docs: DataFrame, percent: int = SIMILARITY_PERCENT, block_
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document, that of the least id, of each component of similar documents."""
-    found = similar_documents(docs)
-    copies = materialize(found.where("component_id <> doc_id").select("doc_id").distinct(), "near_copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row, that of the least id, of each component of similar documents.
+
+    Rows are told apart by a key of their own, as ids may repeat or be NULL.
+    """
+    keyed = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed_documents")
+    found = similar_documents(keyed.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
+    found = materialize(found.join(keyed.select("__row", "doc_id"), "__row"), "row_components")
+    first = F.min_by("__row", F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("__row")
+    kept = found.groupBy("component_id").agg(first).select("__row")
+    copies = materialize(found.select("__row").join(kept, "__row", "left_anti"), "near_copies")
+    return keyed.join(copies, "__row", "left_anti").select(docs.columns)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
