@@ -1,8 +1,9 @@
 """Language identification: held-out accuracy, mixed texts and odd rows."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from vectorloom.llm.language_mixture import document_languages, learn_profiles, predicted_language
+from vectorloom.llm.language_mixture import document_languages, learn_profiles, mixture_shares, predicted_language
 from vectorloom.session import read_table
 
 
@@ -36,3 +37,11 @@ def test_rare_languages_are_learned(spark):
     profiles = learn_profiles(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert profiles.languages == sorted(words)
     assert [lang for lang, _ in profiles.predict(list(words.values()))] == list(words)
+
+
+def test_texts_in_many_languages():
+    # Five languages of six, 40 stretches each but for the first with 80; then a text in one language.
+    spoken = np.repeat([0, 0, 1, 2, 3, 4, 5], 40)
+    likelihood = np.where(spoken[:, None] == np.arange(6), 0.0, -20.0)
+    shares = mixture_shares(likelihood, np.array([0, 240]))
+    assert np.allclose(shares, [[2 / 6, 1 / 6, 1 / 6, 1 / 6, 1 / 6, 0], [0, 0, 0, 0, 0, 1]], atol=1e-3)

@@ -31,7 +31,8 @@ PLACES = 1 << 16
 STRETCH = 24
 #: Overlapping n-grams repeat evidence, so their log-likelihoods count for less.
 EVIDENCE = 0.25
-MAX_MIXED = 3
+#: A text's set of languages stops growing after so many more in a row that don't improve it.
+MISSES = 2
 STEPS = 8
 SLICE_CHARS = 1 << 19
 
@@ -84,12 +85,12 @@ def mixture_shares(log_likelihood: np.ndarray, starts: np.ndarray) -> np.ndarray
     """
     n, languages = log_likelihood.shape
     sizes = np.diff(np.append(starts, n))
-    text = np.repeat(np.arange(len(starts)), sizes)
     top = log_likelihood.max(axis=1, keepdims=True)
     likelihood = np.exp(log_likelihood - top)
 
-    def fit(allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shares = allowed / allowed.sum(axis=1, keepdims=True)
+    def fit(likelihood: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        text, starts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+        shares = np.full((len(sizes), likelihood.shape[1]), 1 / likelihood.shape[1])
         for _ in range(STEPS):
             joint = likelihood * shares[text]
             joint /= joint.sum(axis=1, keepdims=True) + 1e-300
@@ -98,18 +99,27 @@ def mixture_shares(log_likelihood: np.ndarray, starts: np.ndarray) -> np.ndarray
         return shares, np.add.reduceat(total, starts)
 
     single = np.add.reduceat(log_likelihood, starts)
-    best = np.eye(languages)[single.argmax(axis=1)]
+    best = np.zeros((len(starts), languages))
+    best[np.arange(len(starts)), single.argmax(axis=1)] = 1.0
     value = single.max(axis=1) - np.add.reduceat(top[:, 0], starts)
     if languages == 1:
         return best
-    order = np.argsort(-fit(np.ones((len(starts), languages)))[0], axis=1, kind="stable")
-    for size in range(2, min(MAX_MIXED, languages) + 1):
-        allowed = np.zeros((len(starts), languages))
-        np.put_along_axis(allowed, order[:, :size], 1.0, axis=1)
-        shares, found = fit(allowed)
-        found = found - (size - 1) * np.log(sizes + 1)
-        better = found > value
-        best[better], value = shares[better], np.maximum(value, found)
+    order = np.argsort(-fit(likelihood, sizes)[0], axis=1, kind="stable")
+    misses = np.zeros(len(starts), int)
+    for size in range(2, languages + 1):
+        going = np.flatnonzero(misses < MISSES)
+        if not len(going):
+            break
+        rows = np.flatnonzero(np.repeat(misses < MISSES, sizes))
+        columns = np.repeat(order[going, :size], sizes[going], axis=0)
+        shares, found = fit(likelihood[rows[:, None], columns], sizes[going])
+        found -= (size - 1) * np.log(sizes[going] + 1)
+        better = found > value[going]
+        improved = going[better]
+        best[improved] = 0.0
+        best[improved[:, None], order[improved, :size]] = shares[better]
+        value[improved] = found[better]
+        misses[going] = np.where(better, 0, misses[going] + 1)
     return best
 
 
