@@ -171,10 +171,13 @@ def measured_documents(docs: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the model takes for good, with their columns as they were.
 
-    A NULL or empty text is scored by its zero counts like any other.
+    A NULL or empty text is scored by its zero counts like any other. The
+    documents are written with their measures, so each text is measured once
+    and no task needs two Python functions.
     """
-    model = fit_quality_model(measured_documents(docs), labels)
     measured = docs.select(F.struct("*").alias("doc"), text_measures(F.col("text")).alias("m")).select("doc", "m.*")
+    measured = materialize(measured, "measured_documents")
+    model = fit_quality_model(measured.withColumn("doc_id", F.col("doc.doc_id")), labels)
     return measured.where(quality_score(model) >= GOOD_SCORE).select("doc.*")
 
 
