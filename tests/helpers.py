@@ -9,7 +9,9 @@ from decimal import Decimal
 import duckdb
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "vectorloom", "plans", "sql")
-TABLES = ("web_sessions", "user_profiles", "trip_lines", "trip_lines_unlabelled", "trip_csv_lines", "trip_scores")
+TABLES = ("web_sessions", "user_profiles", "trip_lines", "trip_lines_unlabelled", "trip_csv_lines", "trip_scores") + (
+    "events", "lineitem", "orders", "customer", "nation", "part"
+)
 
 
 def duck(sf_dir: str):

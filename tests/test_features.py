@@ -5,8 +5,8 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import types as T
 
 from vectorloom.operators.features import assemble, dct, one_hot, polynomial_expand
+from vectorloom.operators.logistic import feature_entries, hashed_products
 from vectorloom.plans.sessions import hash_encode_columns
-from vectorloom.plans.tuning import used_products
 
 ROW = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("x", VectorUDT())])
 
@@ -31,11 +31,18 @@ def test_polynomial_values(spark):
         polynomial_expand(vectors(spark, [1.0] * 10), "x", "p", 2, max_width=20)
 
 
-def test_used_products_are_the_non_zero_ones(spark):
-    df = vectors(spark, [2.0, 0.0, 3.0, 0.0], [0.0, 0.0, 5.0, 0.0], [1.0, 7.0, 1.0, 0.0]).withColumnRenamed("x", "features")
-    got = [r["features"].toArray().tolist() for r in used_products(df, df.where("id < 2"), 2).orderBy("id").collect()]
-    # Of the full expansion, the products of the first and third input.
-    assert got == [[2, 4, 3, 6, 9], [0, 0, 5, 0, 25], [1, 1, 1, 1, 1]]
+def test_hashed_products_keep_inner_products(spark):
+    rows = [[2.0, 0.0, 3.0, 0.0], [0.0, 0.0, 5.0, 0.0], [1.0, 7.0, 1.0, 0.0], [0.0] * 4]
+    df = vectors(spark, *rows)
+    full = [r["p"].toArray() for r in polynomial_expand(df, "x", "p").orderBy("id").collect()]
+    found = []
+    for r in df.select("id", hashed_products(feature_entries(df, "x"), 1 << 20).alias("e")).orderBy("id").collect():
+        assert r.e.size == 1 << 20
+        found.append(dict(zip(r.e.slots, r["e"]["values"])))
+    for a, p in zip(found, full):
+        assert sorted(map(abs, a.values())) == sorted(p[p != 0])
+        for b, q in zip(found, full):
+            assert sum(v * b.get(k, 0.0) for k, v in a.items()) == p @ q
 
 
 def test_one_hot_and_assemble(spark):

@@ -9,7 +9,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from vectorloom.operators import metrics
-from vectorloom.operators.models import one_vs_rest, random_forest
+from vectorloom.operators.models import one_vs_rest, one_vs_rest_sweep, random_forest
 from vectorloom.operators.relational import signed_pivot_vector
 from vectorloom.operators.sampling import random_split
 from vectorloom.plans import tuning
@@ -70,6 +70,40 @@ def test_one_vs_rest_learns(spark):
     assert sum(r["predicted_label"] == r["label"] for r in scored) / len(scored) > 0.6
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_one_vs_rest_agrees_with_single_fits(spark, partitions):
+    from pyspark.ml.classification import LogisticRegression
+
+    data = _learnable(spark).withColumn("half", F.col("id") % 2 == 0).repartition(partitions)
+    settings = [(0.05, None), (0.5, None), (0.05, F.col("half"))]
+    for (reg, rows), fitted in zip(settings, one_vs_rest_sweep(data, settings)):
+        for k, label in enumerate(fitted.labels):
+            train = (data if rows is None else data.where(rows)).withColumn("y", (F.col("label") == label).cast("double"))
+            single = LogisticRegression(labelCol="y", regParam=reg, tol=1e-9).fit(train)
+            # On half the rows the scaling of the L2 strength is that of all rows.
+            close = pytest.approx(single.coefficients.toArray(), rel=2e-3, abs=2e-3 if rows is None else 0.1)
+            assert fitted.model.weights[k] == close and fitted.model.intercepts[k] == pytest.approx(single.intercept, abs=0.1)
+
+
+def test_labels_without_rows_are_never_predicted(spark):
+    data = _learnable(spark)
+    _, fitted = one_vs_rest_sweep(data, [(0.0, None), (0.0, F.col("label") != "a")], max_iter=30)
+    assert "a" not in {r["predicted_label"] for r in fitted.score(data).collect()}
+
+
+def test_sweeps_over_the_small_tables(spark, sf001):
+    rows = tuning.regularization_sweep(spark, sf001).collect()
+    assert [r.reg for r in rows] == tuning.REGULARIZATION
+    curve = tuning.learning_curve(spark, sf001).collect()
+    assert [(r.i_tenths, r.train_fraction) for r in curve] == [(i, (i - 2) / 10) for i in range(3, 10)]
+    products = tuning.polynomial_sweep(spark, sf001).collect()
+    assert [r.degree for r in products] == [1, 2]
+    errors = [e for r in [*rows, *curve, *products] for e in r[-2:]]
+    assert all(0 <= e <= 1 for e in errors)
+    # Unregularised models of many features part the few training rows; strong regularisation can't.
+    assert rows[0].train_error <= 0.02 < rows[-1].train_error and products[1].train_error <= 0.02
+
+
 def test_log_loss_evaluator(spark):
     from pyspark.ml.linalg import Vectors, VectorUDT
     from pyspark.sql.types import DoubleType, StructField, StructType

@@ -2,7 +2,7 @@
 
 import pytest
 
-from vectorloom.plans import evaluation, exploration, feature_jobs, raw_export, sessions
+from vectorloom.plans import evaluation, events, exploration, feature_jobs, raw_export, sales, sessions, visit_analysis
 
 from .helpers import assert_same_rows, duck, sql_file
 
@@ -54,6 +54,12 @@ CASES = [
     (sessions.session_keys_job, "session_keys.sql"),
     (exploration.users_per_device_exact, "users_per_device.sql"),
     (evaluation.class_report, "class_report.sql"),
+    (evaluation.run_blend, "run_blend.sql"),
+    (events.last_view_before_job, "last_view_before.sql"),
+    (events.close_event_pairs_job, "close_event_pairs.sql"),
+    (events.event_visits_job, "event_visits.sql"),
+    (visit_analysis.scoring_drift_job, "scoring_drift.sql"),
+    (visit_analysis.department_rules_job, "department_rules.sql"),
 ]
 
 
@@ -85,6 +91,10 @@ def test_odd_tables(spark, data_root):
         (exploration.visit_department_words, "visit_department_words.sql"),
         (raw_export.trip_csv_ingest, "trip_csv_rows.sql"),
         (evaluation.run_log_loss, "run_log_loss.sql"),
+        (events.last_view_before_job, "last_view_before.sql"),
+        (events.close_event_pairs_job, "close_event_pairs.sql"),
+        (events.event_visits_job, "event_visits.sql"),
+        (visit_analysis.scoring_drift_job, "scoring_drift.sql"),
     ]:
         assert_same_rows(job(spark, odd), con.sql(sql_file(sql)).fetchall())
 
@@ -96,3 +106,15 @@ def test_users_per_device_within_five_percent(spark, sf01, con):
     assert set(exact) == set(approx)
     for device, n in exact.items():
         assert abs(approx[device] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sales_subtotals(spark, data_root, folder):
+    import os
+
+    tables = os.path.join(data_root, folder)
+    want = {row[:6]: row[6:] for row in duck(tables).sql(sql_file("sales_subtotals.sql")).fetchall()}
+    found = {tuple(row)[:6]: tuple(row)[6:] for row in sales.sales_subtotals(spark, tables).collect()}
+    assert found.keys() == want.keys()
+    for key, (lines, revenue) in found.items():
+        assert lines == want[key][0] and revenue == pytest.approx(want[key][1])

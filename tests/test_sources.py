@@ -90,11 +90,12 @@ def test_saved_outputs_follow_the_input(spark, tmp_path, monkeypatch):
     monkeypatch.chdir(tmp_path)
     assert job_dir(spark, "x", "s3a://bucket/tables") == remote
     assert job_dir(spark, "x", "tables") != local
-    spark.range(3).write.parquet("t")
-    first = input_version(spark.read.parquet("t"))
-    assert input_version(spark.read.parquet("t")) == first
-    spark.range(4).write.mode("overwrite").parquet("t")
-    assert input_version(spark.read.parquet("t")) != first
+    table = str(tmp_path / "t")
+    spark.range(3).write.parquet(table)
+    first = input_version(spark.read.parquet(table))
+    assert input_version(spark.read.parquet(table)) == first
+    spark.range(4).write.mode("overwrite").parquet(table)
+    assert input_version(spark.read.parquet(table)) != first
 
 
 def test_many_commas_split_quickly(spark):

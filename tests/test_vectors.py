@@ -37,10 +37,8 @@ def test_session_vectors_equal_stock_pipeline(spark, sf001):
         np.testing.assert_allclose(ours[user]["scaled_session_features"].toArray(), r["scaled"].toArray(), rtol=1e-12, atol=1e-12)
 
 
-def test_basket_vectors_equal_stock_pipeline(spark, sf001):
-    lines = read_table(spark, sf001, "trip_lines")
-    vectors, model = baskets.basket_features(spark, lines)
-    ours = {r["visit_number"]: r for r in vectors.collect()}
+def _visit_bags(lines):
+    """One row per visit: the text of its department words and its weekday."""
     kept = baskets.kept_lines(lines).withColumn(
         "text",
         F.when(F.col("scan_count") < 0, F.concat(F.lit("-"), "department_description")).otherwise(
@@ -49,9 +47,12 @@ def test_basket_vectors_equal_stock_pipeline(spark, sf001):
     )
     words = kept.select("visit_number", F.explode(F.split(F.replace("text", F.lit(","), F.lit("")), " ")).alias("w"))
     bags = words.where(F.col("w") != "").groupBy("visit_number").agg(F.array_join(F.sort_array(F.collect_list("w")), " ").alias("bag"))
-    visits = kept.groupBy("visit_number").agg(F.max("trip_type").cast("string").alias("label"), F.max("weekday").alias("weekday"))
-    docs = visits.join(bags, "visit_number", "left").withColumn("bag", F.coalesce("bag", F.lit("")))
-    stages = [
+    visits = kept.groupBy("visit_number").agg(F.max("weekday").alias("weekday"))
+    return visits.join(bags, "visit_number", "left").withColumn("bag", F.coalesce("bag", F.lit("")))
+
+
+def _visit_stages():
+    return [
         Tokenizer(inputCol="bag", outputCol="t1"),
         HashingTF(inputCol="t1", outputCol="h1", numFeatures=1000),
         IDF(inputCol="h1", outputCol="v1"),
@@ -59,7 +60,15 @@ def test_basket_vectors_equal_stock_pipeline(spark, sf001):
         HashingTF(inputCol="t2", outputCol="v2", numFeatures=7),
         VectorAssembler(inputCols=["v1", "v2"], outputCol="features"),
     ]
-    stock = {r["visit_number"]: r for r in Pipeline(stages=stages).fit(docs).transform(docs).collect()}
+
+
+def test_basket_vectors_equal_stock_pipeline(spark, sf001):
+    lines = read_table(spark, sf001, "trip_lines")
+    vectors, model = baskets.basket_features(spark, lines)
+    ours = {r["visit_number"]: r for r in vectors.collect()}
+    labels = baskets.kept_lines(lines).groupBy("visit_number").agg(F.max("trip_type").cast("string").alias("label"))
+    docs = _visit_bags(lines).join(labels, "visit_number")
+    stock = {r["visit_number"]: r for r in Pipeline(stages=_visit_stages()).fit(docs).transform(docs).collect()}
     assert set(ours) == set(stock)
     for visit, r in stock.items():
         assert ours[visit]["label"] == r["label"]
@@ -135,3 +144,32 @@ def test_profile_vectors_width_and_zero_fill(spark, sf001):
             assert not tail.any()
         # Every hashed attribute contributes at least one token ('' included).
         assert v[:head].sum() >= len(sessions.PROFILE_ATTRIBUTES)
+
+
+def test_visit_components(spark, sf001, tmp_path):
+    from pyspark.ml.feature import PCAModel
+
+    from vectorloom.plans import visit_analysis
+
+    vectors, _ = baskets.basket_features(spark, read_table(spark, sf001, "trip_lines"))
+    vectors = vectors.select("visit_number", "label", "features").persist()
+    path = str(tmp_path / "components")
+    found = {r["visit_number"]: r for r in visit_analysis.basket_components(vectors, 1000, path).collect()}
+    rows = vectors.collect()
+    x = np.array([r["features"].toArray() for r in rows])
+    y = np.array([found[r["visit_number"]]["features"].toArray() for r in rows])
+    assert y.shape == (len(x), 1000) and [found[r["visit_number"]]["label"] for r in rows] == [r["label"] for r in rows]
+    variances = np.linalg.eigvalsh(np.cov(x.T))[::-1][:1000]
+    np.testing.assert_allclose(np.cov(y.T), np.diag(variances), atol=1e-7 * variances[0])
+    directions = PCAModel.load(path).pc.toArray()
+    np.testing.assert_allclose(directions.T @ directions, np.eye(1000), atol=1e-9)
+
+
+def test_vectors_to_score_use_the_labelled_weights(spark, sf001):
+    """Vectors of unlabelled visits against stock stages fitted on the labelled ones."""
+    labelled, new = (_visit_bags(read_table(spark, sf001, name)) for name in ("trip_lines", "trip_lines_unlabelled"))
+    stock = {r["visit_number"]: r["features"].toArray() for r in Pipeline(stages=_visit_stages()).fit(labelled).transform(new).collect()}
+    ours = {r["visit_number"]: r["features"].toArray() for r in baskets.basket_features_unlabelled_job(spark, sf001).collect()}
+    assert set(ours) == set(stock)
+    for visit, features in stock.items():
+        np.testing.assert_allclose(ours[visit], features, rtol=1e-12, atol=1e-12)

@@ -207,3 +207,15 @@ def signed_pivot_vector(
     )
     dense = per_key.select(key, "label", dense_from_entries(F.col("entries"), width).alias("__dense"))
     return compress(dense, "__dense", "features").drop("__dense")
+
+
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Distinct rows that two versions of a table hold a different number of times, with ``old_count`` and ``new_count``.
+
+    NULL equals NULL. Rows need no key; both versions are counted in one pass.
+    """
+    columns = new.columns
+    sides = [(old.select(columns), "old_count"), (new, "new_count")]
+    marked = [df.select("*", *[F.lit(int(name == side)).alias(name) for _, name in sides]) for df, side in sides]
+    counts = marked[0].unionByName(marked[1]).groupBy(*columns).agg(*[F.sum(name).alias(name) for _, name in sides])
+    return counts.where("old_count <> new_count")

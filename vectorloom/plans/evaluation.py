@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vectorloom.operators import metrics, relational
 from vectorloom.plans.baskets import TRIP_CLASSES, class_columns
 from vectorloom.session import job_dir, read_table
-from vectorloom.sources.files import joined_line
+from vectorloom.sources.files import joined_line, parquet_sink
 
 RUN = ["run_id"]
 
@@ -156,3 +156,37 @@ def probability_export(spark: SparkSession, data_dir: str, path: str | None = No
         path or job_dir(spark, "probability_export", data_dir)
     )
     return table
+
+
+def blended_scores(scores: DataFrame, run_id: str = "blend") -> DataFrame:
+    """The runs' mean probability of every class, one row per visit in the form of the stored scores.
+
+    A run that doesn't list a class counts as 0. Among classes as likely as the
+    likeliest, up to rounding, the smallest one is predicted. The true label is
+    the greatest if runs disagree.
+    """
+    visits = scores.groupBy("visit_number").agg(F.max("trip_type").alias("trip_type"), F.count("*").alias("runs"))
+    classes = scores.select("visit_number", F.explode("probabilities").alias("c")).groupBy("visit_number", "c.trip_type").agg(F.sum("c.p").alias("p"))
+    listed = classes.groupBy("visit_number").agg(F.array_sort(F.collect_list(F.struct("trip_type", "p"))).alias("sums"))
+    blend = visits.join(listed, "visit_number", "left")
+    mean = lambda c: F.struct(c["trip_type"].alias("trip_type"), (c["p"] / F.col("runs")).alias("p"))
+    blend = blend.withColumn("probabilities", F.transform("sums", mean))
+    likeliest = F.array_max(F.col("probabilities.p"))
+    predicted = F.array_min(F.filter("probabilities", lambda c: c["p"] >= likeliest - 1e-12)["trip_type"])
+    return blend.select(F.lit(run_id).alias("run_id"), "visit_number", "trip_type", predicted.alias("predicted_trip_type"), "probabilities")
+
+
+def run_blend(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One forecast per visit from all stored runs.
+
+    Writes the blend's probabilities of all classes, and the log loss of the
+    blend beside that of each run.
+    """
+    scores = _scores(spark, data_dir)
+    root = path or job_dir(spark, "run_blend", data_dir)
+    blend = parquet_sink(blended_scores(scores), f"{root}/scores")
+    columns = ["run_id", "trip_type", "probabilities"]
+    both = true_class_probability(scores.select(columns).unionByName(blend.select(columns)))
+    parquet_sink(metrics.log_loss_from_p(both, F.col("p_true"), RUN), f"{root}/log_loss")
+    p_true = F.coalesce("p_true", F.lit(0.0))
+    return true_class_probability(blend).select("visit_number", "trip_type", "predicted_trip_type", p_true.alias("p_true"))

@@ -280,23 +280,24 @@ def session_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_rollup(read_table(spark, data_dir, "web_sessions"))
 
 
-def saved_session_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session feature table of this very click log: read where it is saved, else built and saved.
+def _vectors_path(spark: SparkSession, data_dir: str, clicks: DataFrame) -> str:
+    """Where the feature table of this very click log lies; one that was written anew has a table of its own."""
+    return os.path.join(job_dir(spark, "session_vectors", data_dir), input_version(clicks))
 
-    A click log that was written anew since has a table of its own.
-    """
+
+def saved_session_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session feature table of the click log: read where it is saved, else built and saved."""
     clicks = read_table(spark, data_dir, "web_sessions")
-    path = os.path.join(job_dir(spark, "session_vectors", data_dir), input_version(clicks))
-    return persisted_lookup(spark, path, lambda: session_vectors(spark, clicks).vectors)
+    return persisted_lookup(spark, _vectors_path(spark, data_dir, clicks), lambda: session_vectors(spark, clicks).vectors)
 
 
 def session_features_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Session vectors per user, saved as a Parquet feature table that the profile jobs read.
+    """Session vectors per user, built anew; overwrites the Parquet feature table that the profile jobs read.
 
-    With an ``output_path`` the table is written there as well and read back.
+    With an ``output_path`` that table is written instead.
     """
-    vectors = saved_session_vectors(spark, data_dir)
-    return parquet_sink(vectors, output_path) if output_path else vectors
+    clicks = read_table(spark, data_dir, "web_sessions")
+    return parquet_sink(session_vectors(spark, clicks).vectors, output_path or _vectors_path(spark, data_dir, clicks))
 
 
 def session_vector_slots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import re
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,9 +91,15 @@ def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     return shared_dir(spark, name, digest)
 
 
+def table_files(table: DataFrame) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of a table's files, without reading them."""
+    names = [re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(name)) for name in table.inputFiles()]
+    return table.sparkSession.read.format("binaryFile").load(names).select("path", "length", "modificationTime")
+
+
 def input_version(table: DataFrame) -> str:
     """Digest of the names, sizes and times of a table's files: it changes when the table is written anew."""
-    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    files = table_files(table)
     total = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
     return hashlib.sha1(str(total).encode()).hexdigest()[:16]
 

@@ -46,7 +46,7 @@ def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def trip_csv_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw export into typed rows and a quarantine; returns the typed rows."""
-    state = stream_state_dir(spark, "trip_csv_ingest", data_dir)
+    state = stream_state_dir(spark, "trip_csv_ingest", data_dir, "trip_csv_lines")
     out, checkpoint = os.path.join(state, "out"), os.path.join(state, "checkpoint")
     run_trip_ingest_stream(spark, os.path.join(data_dir, "trip_csv_lines.parquet"), out, checkpoint)
     return read_ingested_rows(spark, out)
