@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from vectorloom.llm.mixing import WEIGHTS, document_mix, mixed_documents, plan_mix, source_targets, with_plan, copies_taken
 
@@ -64,3 +65,11 @@ def test_rows_repeat(spark):
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
     assert 55 <= mixed.count() <= 62
+
+
+def test_larger_documents_have_larger_odds(spark):
+    sizes = spark.createDataFrame([(i, "s", 100 if i % 2 else 400) for i in range(8000)], "doc_id long, source string, size long")
+    times = with_plan(sizes, plan_mix(sizes)).select("size", (copies_taken() - F.col("copies")).alias("drawn"))
+    share = {r["size"]: r["share"] for r in times.groupBy("size").agg(F.avg("drawn").alias("share")).collect()}
+    odds = {size: p / (1 - p) for size, p in share.items()}
+    assert odds[400] / odds[100] == pytest.approx(2, rel=0.15)

@@ -3,7 +3,8 @@
 Each source gets a target in words. Copies that every document of a source gets
 are allotted first; the rest of the target is drawn: documents are ranked by
 random odds divided by their inclusion odds, and the lowest ranks are taken
-until the target is full. Which documents are taken follows from their id and a
+until the target is full. Within a source, the odds of a document grow with the
+square root of its size. Which documents are taken follows from their id and a
 few numbers per source, so reruns agree and no source has to be sorted.
 """
 
@@ -20,6 +21,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MIX_SHARE = 1.5
 #: Copies of a document that the mix takes at most.
 MOST_COPIES = 2
+#: Words of a document whose inclusion odds are those of its source.
+USUAL_SIZE = 300
 #: Ranks are counted in so many steps.
 RANK_STEPS = 4096
 #: Draws per source; each fills what the one before left open with documents that fit in.
@@ -59,10 +62,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
 
 
 def _rank_step(draw: Column) -> Column:
-    """Rank of a document in a draw, from 0 to ``RANK_STEPS`` - 1; documents of one id share it."""
+    """Rank of a document in a draw, from 0 to ``RANK_STEPS`` - 1; documents of one id and size share it."""
     chance = F.least(F.greatest(F.col("part"), F.lit(1e-6)), F.lit(1 - 1e-6))
     random = (F.pmod(F.xxhash64("doc_id", draw), F.lit(1 << 40)) + 0.5) / (1 << 40)
-    rank = (random / (1 - random)) / (chance / (1 - chance))
+    inclusion = chance / (1 - chance) * F.sqrt(F.greatest(F.col("size"), F.lit(1)) / USUAL_SIZE)
+    rank = (random / (1 - random)) / inclusion
     return F.floor(rank / (1 + rank) * RANK_STEPS)
 
 
