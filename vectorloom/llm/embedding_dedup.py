@@ -25,8 +25,9 @@ LEAST_COSINE = 0.9
 RECALL = 0.97
 #: Length of the intervals on a projection.
 WIDTH = 2.0
-#: Unrelated vectors that share a bucket, on average.
-BUCKET_VECTORS = 128
+#: Unrelated vectors that share a bucket, on average. Larger buckets take more
+#: comparisons but fewer tables, and every vector is sent once per table.
+BUCKET_VECTORS = 2048
 #: Vectors of one bucket that a task compares at most; larger buckets are compared part by part.
 PART_VECTORS = 2048
 #: Small buckets are handled together, about so many vectors at a time.
@@ -117,7 +118,7 @@ def bucket_links(
     return links, group
 
 
-def _compare(least_cosine: float):
+def _compare(plan: HashPlan, least_cosine: float):
     def compare(found: pa.Table) -> pa.Table:
         found = found.combine_chunks().sort_by([("table", "ascending"), ("bucket", "ascending"), ("size", "ascending")])
         keys = np.column_stack([found.column(name).to_numpy() for name in ("table", "bucket", "size")])
@@ -128,7 +129,7 @@ def _compare(least_cosine: float):
         for lo, hi in zip(starts, [*starts[1:], len(keys)]):
             rows = found.slice(lo, hi - lo)
             vectors = _matrix(rows.column("vector").combine_chunks())
-            codes = np.asarray(rows.column("codes").combine_chunks().flatten()).reshape(hi - lo, -1)
+            codes = plan.codes(vectors)  # cheaper than sending them along
             sides = part[lo:hi] if across[lo] else None
             links, group = bucket_links(vectors, copies[lo:hi], codes, int(keys[lo, 0]), sides, least_cosine)
             linked = links > 0
@@ -156,7 +157,7 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> D
     coded = materialize(distinct.withColumn("codes", _codes(plan, F.col("vector"))), "vector_codes")
 
     key = ["table", "bucket", "size"]
-    placed = coded.select("*", F.size("vector").alias("size"), F.posexplode("codes").alias("table", "bucket"))
+    placed = coded.select("node", "vector", "copies", F.size("vector").alias("size"), F.posexplode("codes").alias("table", "bucket"))
     crowds = placed.groupBy(key).agg(F.count("*").alias("members")).where("members > 1")
     total = distinct.count() * plan.tables
     parts = F.ceil(F.col("members") / PART_VECTORS)
@@ -166,7 +167,7 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> D
     block = F.when(F.col("parts") == 1, F.array(lump)).otherwise(
         F.array(*[F.col(k).cast("long") for k in key], F.least("part", "other"), F.greatest("part", "other"))
     )
-    compared = met.withColumn("block", block).groupBy("block").applyInArrow(_compare(least_cosine), "node long, links long, hub long")
+    compared = met.withColumn("block", block).groupBy("block").applyInArrow(_compare(plan, least_cosine), "node long, links long, hub long")
     compared = materialize(compared, "vector_links")
 
     counts = compared.groupBy("node").agg(F.sum("links").alias("links"))
