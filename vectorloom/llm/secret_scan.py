@@ -1,7 +1,8 @@
 """Secret scan: candidate strings by pattern, false positives removed by a random forest.
 
-Candidates are all values after an assignment sign (``=``, ``:``, ``=>``),
-passwords in connection strings, and long strings. The forest judges them by
+Candidates are all values after an assignment sign (``=``, ``:``, ``=>``), after
+a named option, tag, statement or ``Basic`` header, passwords in connection
+strings, whole private keys, and long strings. The forest judges them by
 length, changes between letters and digits, share of dictionary words, path
 signs and the words around them. Everything runs in DataFrame functions and
 stock ``pyspark.ml`` stages.
@@ -38,9 +39,19 @@ _VALUES = (
     r"[A-Za-z_][\w.\-]*+(?==[^=\s])",
     rf"""(?:(?!{_NEXT}|{_CLOSING})[^\s"'])++""",
 )
-#: Groups 1 and 3 lead to the candidates in groups 2 and 4; group 5 is a candidate without a lead.
+_NAMES = r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_\-]?key|access[_\-]?key|credentials?)"
+_SCHEME = r"(?i:basic|bearer)[^\S\r\n]++"
+#: What names a secret without an assignment sign: an option, a tag, a header's scheme, or a statement.
+_NAMED = (
+    rf"(?i:(?<![\w\-])--?(?:\w{{1,20}}-){{0,3}}{_NAMES}[^\S\r\n]++|<(?:\w{{1,20}}[:\-]){{0,3}}{_NAMES}>|\b{_NAMES}[^\S\r\n]++(?:is|was)[^\S\r\n]++)"
+    rf"|(?<=:)[^\S\r\n]*+[\"']?{_SCHEME}"
+)
+_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[^\-]++(?:-----END [A-Z ]{0,30}PRIVATE KEY-----)?"
+#: Groups 2, 4 and 6 lead to the candidates in groups 3, 5 and 7; groups 1 and 8 are candidates without a lead.
 CANDIDATE = (
-    r"""((?<=:)//[^\s/@:"']*+:)([^\s/"']+(?=@))"""
+    rf"({_KEY_BLOCK})"
+    r"""|((?<=:)//[^\s/@:"']*+:)([^\s/"']+(?=@))"""
+    rf"""|({_NAMED})((?!{_SCHEME})[^\s"'<]++)"""
     rf"""|((?<=[=:])(?!(?<=:)//|[=:])>?\s*+\\*+["']?)({"|".join(_VALUES)})"""
     rf"""|((?<![A-Za-z0-9+/_\-]){_LONG}(?:={{1,2}}(?![\w"']))?)"""
 )
@@ -53,9 +64,9 @@ PART_BLOCK = 256
 _MARK = "\u0001"
 
 DICTIONARY = (
-    "access account address admin article bean build change class client code config configuration data default "
+    "access account address admin article auth bean build change class client code config configuration data default "
     "dist docs error example factory file handler home http index insert item library list long main manager message "
-    "method model module name number object option order package page param password path placeholder please python "
+    "method model module name number oauth object option order package page param password path placeholder please python "
     "query release report request response result sample secret server service share status string system table test "
     "thread title token type update user value version widget word your"
 ).split()
@@ -68,7 +79,7 @@ PLAIN_WORDS = (
 SECRET_WORDS = r"token|secret|passw|pwd|api.?key|access.?key|private|credential|bearer|auth(?!or)"
 HARMLESS_WORDS = r"sha\d|md5|commit|hash|checksum|digest|uuid|revision|etag|integrity|version|order|number|request|http"
 #: How keys of well-known services begin.
-KEY_STARTS = r"^(AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|sk-|sk_live_|eyJ)"
+KEY_STARTS = r"^(AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk-|[rs]k_live_|npm_|SG\.|eyJ|-----BEGIN)"
 
 
 def finding_features() -> dict[str, Column]:
@@ -90,6 +101,8 @@ def finding_features() -> dict[str, Column]:
         "assigned": before.rlike(r"""[=:]>?\s*\\*["']?$""").cast("int"),
         "quoted": before.rlike(r"""["']$""").cast("int"),
         "named_secret": F.lower("before").rlike(rf"""({SECRET_WORDS})[\w.\-]*["'\\]*\s*[=:]+>?\s*\\*["']?$""").cast("int"),
+        "named_otherwise": before.rlike(f"(?:{_NAMED})$").cast("int"),
+        "code": value.rlike(r"^[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)*(?:\(|\.[A-Za-z_]+$)").cast("int"),
         "login": (before.rlike(r"://[^\s/@:]*:$") & after.startswith("@")).cast("int"),
         "secret_word": F.lower("before").rlike(SECRET_WORDS).cast("int"),
         "harmless_word": F.lower("before").rlike(HARMLESS_WORDS).cast("int"),
@@ -102,7 +115,7 @@ def text_parts(text: Column) -> Column:
     Characters U+0001 become spaces. NULL stays NULL.
     """
     plain = F.translate(text, _MARK, " ")
-    return F.split(F.regexp_replace(plain, CANDIDATE, f"$1$3{_MARK}$2$4$5{_MARK}"), _MARK)
+    return F.split(F.regexp_replace(plain, CANDIDATE, f"$2$4$6{_MARK}$1$3$5$7$8{_MARK}"), _MARK)
 
 
 def candidates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -130,7 +143,7 @@ def candidates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     return cut.select(key, F.explode(found).alias("c")).select(key, "c.*")
 
 
-def labelled_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
+def labelled_findings(spark: SparkSession, rows: int = 9_000) -> DataFrame:
     """Training findings (``value``, ``before``, ``after``, ``label``), built by rule; every one is made up."""
     hexes = F.sha2(F.col("id").cast("string"), 256)
     base64 = F.base64(F.unhex(hexes))
@@ -171,6 +184,28 @@ def labelled_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
         (1, "", F.concat(F.lit("AKIA"), F.upper(F.substring(letters, 1, 16)))),
         (1, "auth_token=", F.substring(no_digit, 1, 24)),
         (1, "secret ", F.substring(no_digit, 1, 32)),
+        (1, "mysql -u root --password ", chosen),
+        (1, "deploy --api-key ", F.substring(letters, 1, 20)),
+        (1, "login --token ", short),
+        (1, "<password>", chosen, "</passwor"),
+        (1, "<secret>", short, "</secret>"),
+        (1, "my password is ", chosen),
+        (1, "the token was ", F.substring(letters, 1, 18)),
+        (1, "Authorization: Basic ", F.base64(F.substring(letters, 1, 15).cast("binary"))),
+        (1, "", F.concat(F.lit("-----BEGIN RSA PRIVATE KEY-----\n"), base64, F.lit("\n"), base64, F.lit("\n-----END RSA PRIVATE KEY-----"))),
+        (1, "GITHUB=", F.concat(pick("ghp_ gho_ ghs_ npm_"), F.substring(letters, 1, 36))),
+        (1, "key: ", F.concat(pick("sk_live_ rk_live_ xoxb- glpat- AIza sk-"), F.substring(letters, 1, 28))),
+        (1, "", F.concat(pick("ghp_ sk_live_ xoxb- glpat- AIza sk-"), F.substring(letters, 3, 30))),
+        (0, "one secret: ", F.initcap(plain)),
+        (0, "the secret: ", F.initcap(plain)),
+        (0, "my password is ", pick("wrong gone not too weak old safe lost required the long")),
+        (0, "the secret is ", plain),
+        (0, "the token was ", pick("invalid expired a the not revoked missing")),
+        (0, "--password ", pick("is and or <password> $PASSWORD PASSWORD to")),
+        (0, "auth: ", pick("OAuth2 OAuth JWT basic none SAML LDAP OIDC SSO Kerberos")),
+        (0, "auth_method=", pick("OAuth2 oauth2 OAuth1 SHA256 HTTP2 SAML2 basic password token")),
+        (0, "token = ", pick("parser.nextToken() lexer.next() self.token args.token get_token(user) request.headers tokenizer.encode(text) next(tokens)")),
+        (0, "password = ", pick("form.password input() self.password getpass.getpass() config.get(name) user.password")),
         (0, "note: ", plain),
         (0, "the password: ", plain),
         (0, "about the token: ", plain),
