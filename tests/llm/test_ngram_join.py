@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from vectorloom.llm import ngram_join
 from vectorloom.llm.components import connected_components
 from vectorloom.llm.ngram_join import similar_documents, without_near_copies
 
@@ -97,3 +98,18 @@ def test_one_row_of_each_group_stays_with_odd_ids(spark):
     docs = spark.createDataFrame([(i, texts[name]) for i, name in rows], "doc_id long, text string")
     kept = sorted((r.text[0], r.doc_id) for r in without_near_copies(docs).collect())
     assert kept == [("a", 1), ("b", None), ("c", 2), ("d", 3)]
+
+
+def test_template_pages_grow_linearly(spark, monkeypatch):
+    """Pages that share a template but stay just under the similarity: no links, and no comparison of all parts."""
+    sent, compare = [], ngram_join._compare
+    monkeypatch.setattr(ngram_join, "_compare", lambda blocks, percent: sent.append(blocks.count()) or compare(blocks, percent))
+    template = [f"t{k}" for k in range(320)]
+    compared = []
+    for pages in (100, 200, 400):
+        rows = [(i, " ".join([*template, *(f"own{i}x{k}" for k in range(50))])) for i in range(pages)]
+        found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), block_sets=20).collect()
+        assert all(r.component_id == r.doc_id for r in found)
+        compared.append(sum(sent))
+        sent.clear()
+    assert compared[0] >= 100 and compared[2] <= 2.2 * compared[1] <= 5 * compared[0]

@@ -138,13 +138,36 @@ def _regrouped(sets: DataFrame, links: DataFrame) -> DataFrame:
     return sets.join(moved, "known", "left").withColumn("known", F.coalesce("component", "known")).drop("component")
 
 
+def _compare_across(one: DataFrame, two: DataFrame, percent: int) -> DataFrame:
+    """Compares the sets of ``one`` with those of ``two`` in the same cluster, part by part."""
+    parts = lambda sets: sets.groupBy("cluster").agg(F.collect_set("part").alias("others"))
+    block = lambda x, y: F.struct("cluster", F.col(x).alias("x"), F.col(y).alias("y")).alias("block")
+    first = one.join(parts(two), "cluster").select("*", F.explode("others").alias("other")).select("cluster", "known", "tokens", block("part", "other"))
+    second = two.join(parts(one), "cluster").select("*", F.explode("others").alias("other")).select("cluster", "known", "tokens", block("other", "part"))
+    return _compare(first.unionByName(second), percent)
+
+
+def _with_lonely(sets: DataFrame, percent: int) -> DataFrame:
+    """``sets`` with ``lonely``: whether so many shingles occur in no other set of the cluster that two such sets can't link.
+
+    With a share of more than t in each, the similarity is under (1 - t) / (1 + t).
+    """
+    tokens = sets.select("cluster", "known", F.explode("tokens").alias("token"))
+    single = tokens.groupBy("cluster", "token").agg(F.min("known").alias("known"), F.max("known").alias("other")).where("known = other")
+    single = single.groupBy("known").agg(F.count("*").alias("n_single"))
+    lonely = F.coalesce(F.col("n_single"), F.lit(0)) * (100 + percent) > F.size("tokens") * (100 - percent)
+    return sets.join(single, "known", "left").withColumn("lonely", lonely).drop("n_single")
+
+
 def linked_sets(sets: DataFrame, clusters: DataFrame, percent: int = SIMILARITY_PERCENT, block_sets: int = BLOCK_SETS) -> DataFrame:
     """Links ``a``, ``b`` that join all similar sets of each cluster.
 
     ``sets``: ``node`` and ``tokens``; ``clusters``: ``node`` and ``component``.
     Small clusters share a block. A large one is cut into parts: each part is
-    compared in itself and with the first part, which joins most near copies;
-    then only sets outside the cluster's largest group meet all other parts.
+    compared in itself and with the first part, which joins most near copies.
+    Then only sets outside the cluster's largest group meet other parts, and
+    those with many shingles of their own, like pages of one template, meet
+    only sets without.
     """
     sizes = clusters.groupBy("component").agg(F.count("*").alias("members"))
     total = clusters.count()
@@ -159,10 +182,10 @@ def linked_sets(sets: DataFrame, clusters: DataFrame, percent: int = SIMILARITY_
     block = F.struct(F.expr("if(parts = 1, -1, cluster)").alias("x"), F.expr(f"if(parts = 1, pmod(xxhash64(cluster), {lumps}), part)").alias("y"))
     placed = placed.withColumn("block", block)
     links = materialize(_compare(placed, percent), "block_links")
-    large = placed.where("parts > 1")
     if sizes.where(F.col("members") > block_sets).isEmpty():
         return links
-    grouped = materialize(_regrouped(large.drop("block"), links), "large_clusters")
+    large = materialize(_with_lonely(placed.where("parts > 1").drop("block", "node"), percent), "marked_sets")
+    grouped = materialize(_regrouped(large, links), "large_clusters")
 
     others = F.expr("if(part = 0, sequence(1, parts - 1), array(part))")
     with_first = grouped.select("*", F.explode(others).alias("other")).withColumn("block", F.struct("cluster", "other"))
@@ -171,14 +194,10 @@ def linked_sets(sets: DataFrame, clusters: DataFrame, percent: int = SIMILARITY_
 
     by_size = grouped.groupBy("cluster", "known").count()
     main = by_size.groupBy("cluster").agg(F.max_by("known", F.struct("count", "known")).alias("main"))
-    marked = grouped.join(main, "cluster")
+    marked = materialize(grouped.join(main, "cluster"), "main_groups")
     left = marked.where("known <> main")
-    left_parts = left.groupBy("cluster").agg(F.collect_set("part").alias("left_parts"))
-    every = F.explode(F.expr("sequence(0, parts - 1)")).alias("other")
-    meeting = left.select("*", every).select("cluster", "known", "tokens", F.struct("cluster", F.col("part").alias("x"), F.col("other").alias("y")).alias("block"))
-    partners = marked.join(left_parts, "cluster").select("*", F.explode("left_parts").alias("x"))
-    partners = partners.select("cluster", "known", "tokens", F.struct("cluster", "x", F.col("part").alias("y")).alias("block"))
-    return links.unionByName(more).unionByName(_compare(meeting.unionByName(partners), percent))
+    across = _compare_across(left.where("not lonely"), marked, percent).unionByName(_compare_across(left.where("lonely"), marked.where("not lonely"), percent))
+    return links.unionByName(more).unionByName(across)
 
 
 def similar_documents(docs: DataFrame, percent: int = SIMILARITY_PERCENT, block_sets: int = BLOCK_SETS) -> DataFrame:
