@@ -51,3 +51,21 @@ def test_rules_and_verdicts(spark):
     table = spark.createDataFrame(list(new.items()), "url string, expected string")
     assert judge_urls(table, model, rules={}).where("verdict <> expected").collect() == []
     assert judge_urls(table.limit(0), model).count() == 0
+
+
+# Ordinary addresses, made up for the test; none of the names is in the training lists.
+HELD_OUT = {
+    "block": """royalcasino-games pokerstar-palace slots4fun betsandwins megabetting adult-movies-hd xxxclips pornhouse sexdating-now
+        nudephotos escortservice buy-cialis-now viagraonline cheappills24 replica-shop paydayloan spamking popupads-server
+        adtracking-net warezworld""",
+    "allow": """alphabets pillowcases betterworld wessex-news classicalmusic passengers newsletters countryside-walks cityhall
+        readinggroup headphones glassworks documentary physics-lab bakerystreet museum-of-art fishing-club springfield-school
+        openstreets chess-openings orchestra translation-tools housing-office marathon-training""",
+}
+
+
+def test_held_out_sites(spark):
+    names = [(f"https://www.{site}.org/en/4{k}", verdict) for verdict, sites in HELD_OUT.items() for k, site in enumerate(sites.split())]
+    judged = judge_urls(spark.createDataFrame(names, "url string, expected string"), fit_url_model(labelled_urls(spark)), rules={}).collect()
+    wrong = [(r.url, r.verdict, round(r.unwanted, 2)) for r in judged if r.verdict != r.expected]
+    assert len(wrong) <= 0.1 * len(names), wrong

@@ -25,27 +25,55 @@ RULES = {
     "com/fr/": ALLOW,
     "com/de/": BLOCK,
 }
-#: Most addresses are wanted, so blocking takes more than even odds.
-BLOCK_CHANCE = 0.55
+#: Least chance of an unwanted address that is blocked.
+BLOCK_CHANCE = 0.45
 GRAM_SIZES = (4, 5, 6)
 PLACES = 1 << 18
 
 #: Labelled sites, made up for training: gambling, adult content, pills, spam and ad tracking are unwanted.
 UNWANTED_SITES = """
-casino casino-royal lucky-casino play-casino-online mega-casino casinoworld great-casino-club free-casino-bets poker
-poker-stars-win slots-jackpot big-win-slots win-money-now bets free-bets-today sports-bets online-betting best-bets
-bets24 all-bets adult adult-videos adult-chat adult-shows xxx-adult free-porn porn porn-tube hot-sex-dates sexcams
-escort-girls pills cheap-pills buy-pills-online diet-pills pills4all cheap-viagra pills-without-recipe
-cheap-replica-watches spam spam-links seo-spam spam4you spam-mailer link-farm content-farm click-farm ads-server
-banner-ads ad-track ads-track track-clicks ads-click pixel-track popup-ads
+casino casino-royal lucky-casino play-casino-online mega-casino casinoworld great-casino-club free-casino-bets grandcasino
+casinobonus casino-games goldcasino casinogames-hub livecasino bestcasinos casinos24 vegas-casino poker poker-win texas-poker pokernight onlinepoker pokerroom
+videopoker slots slots-jackpot freeslots slotmachine luckyslots big-win-slots jackpot jackpot-city megajackpot win-money-now
+bets free-bets-today sports-bets online-betting betting-tips sportsbetting bestbets bets24 all-bets bet365days bettingodds megabets betting-king supabetting
+livebets gamble gambling-online gamblers-choice roulette-wheel blackjack-online bingo-cash lottery-winner sportsbook
+bookmakers-odds williambets adult adult-videos adult-chat adult-shows adultdating adultfilms adultcontent xxx xxx-adult
+xxxvideos xxxmovies hotxxx freexxx xvideo xvideos-free porn free-porn porn-tube pornvideos pornmovies bestporn pornstars
+amateurporn sex-dates freesex sexvideos sexcams sexchat hotsex livesex sexshop nude-girls nudes nudecams naked-pics
+hotgirls-cam camgirls webcamgirls escort escort-girls escorts-city erotic-stories erotica milf-dates hookup-tonight
+pills cheap-pills buy-pills-online diet-pills pills4all dietpills sleeping-pills pills-without-recipe viagra cheap-viagra
+viagra-store buyviagra cialis cheapcialis generic-cialis pharmacy-no-prescription cheapmeds steroids-shop buy-steroids
+weightloss-miracle miracle-cure replica-watches cheap-replica-watches fakewatches replicabags cheap-handbags payday-loans
+quickloans-cash payday-cash payday4you fast-payday getrichquick earn-money-fast easy-money free-money-now freegiftcards free-iphone-winner
+claim-your-prize crypto-doubler forex-robot spam spam-links seo-spam spam4you spammer bulkmailer spam-mailer spam-king-tools link-farm
+buybacklinks content-farm click-farm clickbait-daily ads-server adserver adservice banner-ads bannerads popup-ads popads
+ad-track adtracker trackads ads-click adclick ad-network track-clicks clicktracker pixel-track tracking-pixel cracked-software
+warez warez-downloads keygen-crack free-cracks torrent-cracks
 """.split()
 WANTED_SITES = """
-library city-library daily-news open-science weather-report mountain-trails great-lakes-club garden-tips music-history
-world-atlas free-software cooking-school sports-results online-courses best-recipes tests university museum-guide
-old-books train-times health-service theatre bird-watching therean northern theother thinking another weathering
-nation threshold stationery heather tion erthing ingen thorn river leather ontario anthem hearth gathering thesis
-notion grammar worldmaps hours24 all-plants hills films4all adelaide leather-shoes spain music4you port thinker
-brother southern feather together motherly fatherly either thirteen
+library city-library public-libraries daily-news evening-news morningpost weekly-times open-science weather weather-report
+mountain-trails great-lakes-club garden-tips gardening music-history world-atlas free-software opensource cooking cooking-school
+sports sports-results football-results online-courses best-recipes recipes tests university college-campus highschool
+museum museum-guide old-books bookshop bookstore train-times railway-timetable health-service hospital dentist theatre
+bird-watching birds another weathering nation national-park threshold stationery heather thorn river leather anthem hearth
+gathering thesis thinking grammar worldmaps hours24 all-plants plants hills hillside films films4all cinema-guide leather-shoes
+spain music4you port airport portland thinker brother southern northern feather together motherhood alphabet alphabetical alphabet-songs sherbets
+better better-homes betterlife letters newsletter diabetes-care tibet-travel elizabeth-school sorbet between pillow pillows
+pillar-church caterpillar pilot village-hall villas spam-filter antispam-tools hamspam-recipes essex sussex middlesex-hospital
+unisex-clothing sextant-navigation classics classic-cars glass glasses grass massage-therapist passage ambassador assembly
+document cocktail peacock hancock cucumber analysis analytics data-analyst canal therapist cross-stitch express-delivery
+adobe-houses adventure address adelaide road-maps roads uploads downloads leads broadcast shadow academy readers threads
+headlines roadside beads adulthood-research tracks racetrack track-and-field soundtracks
+railtracks trackers-fitness click-and-learn clock banner-printing banners ribbon slot-cars timeslots pharmacy pharmacology
+medicine medicines-agency vitamins loans-library student-loans mortgage-advice bank savings money-advice crypto-lecture
+watches watchmaker clocks bags handbags-museum winner-awards prize nobel-prizes gift-ideas gifts phones iphone-repair
+software keyboards cracks-in-concrete ice-crackers torrent-valley rivers camera cameras webcam-mountain camping campus girlsguides
+girls-school boys-choir date-palms dates-and-figs hotels hotel-booking photos photography pictures video videos
+video-lessons movies stories chat-room chatham tube-maps youtubers-guide government parliament ministry council court lawyers
+police fire-station school kindergarten children toys games chess card-games boardgames puzzles bridge-club 
+engineering physics chemistry biology mathematics history geography languages dictionary
+encyclopedia wiki blog forum community shop store market supermarket bakery restaurant coffee tea wine beer brewery farm farmers
+content-writing linked-data seo-guide mailing-list mail post-office server-admin networks cloud database python-tips
 """.split()
 #: Every labelled site is learned at each of these addresses, so that they tell nothing.
 ADDRESSES = """
@@ -107,7 +135,7 @@ def fit_url_model(labelled: DataFrame) -> PipelineModel:
         predictionCol="url_class",
         probabilityCol="url_chance",
         rawPredictionCol="url_margin",
-        regParam=0.002,
+        regParam=0.0003,
         standardization=False,
         maxIter=40,
     )
