@@ -115,6 +115,17 @@ class _WordEncoder:
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(coded), np.int32)))
 
 
+def token_starts(texts: list[str | None], ids: pa.Array, lengths: np.ndarray) -> pa.Array:
+    """The character at which each token of the texts begins; ``lengths``: bytes of each token of the vocabulary."""
+    found = []
+    for text, row in zip(texts, ids):
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        character = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32) - 1  # of each byte
+        size = lengths[row.values.to_numpy()]
+        found.append(character[np.cumsum(size) - size])
+    return pa.array(found, pa.list_(pa.int32()))
+
+
 class ByteBpe:
     """Encoder and decoder of one rank file, usable as column functions.
 
@@ -152,23 +163,25 @@ class ByteBpe:
         """Ids of one short text, on the driver."""
         return _WordEncoder(self._definition.value, np.zeros(0)).tokenizer.encode(text, add_special_tokens=False).ids
 
-    def starts(self, text: Column, ids: Column) -> Column:
-        """The character of the text at which each token begins; tokens that split one character share it."""
-        table = self._table
+    def encode_with_starts(self, text: Column) -> Column:
+        """Token ids, and the character of the text at which each token begins; tokens that split one character share it.
 
-        @F.arrow_udf("array<int>")
-        def starts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        One function yields both, as two in a row would keep two Python workers a core.
+        """
+        definition, table = self._definition, self._table
+
+        @F.arrow_udf("struct<ids: array<int>, starts: array<int>>")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             lengths = np.array([len(token) for token in table.value])
-            for texts, rows in batches:
-                found = []
-                for body, row in zip(texts.cast(pa.binary()), rows):
-                    data = np.frombuffer(body.as_py() or b"", np.uint8)
-                    character = np.cumsum((data & 0xC0) != 0x80) - 1  # of each byte
-                    size = lengths[np.array(row.as_py() or [], np.int64)]
-                    found.append(character[np.cumsum(size) - size].astype(np.int32))
-                yield pa.array(found, pa.list_(pa.int32()))
+            encoder = _WordEncoder(definition.value, lengths)
+            for batch in batches:
+                for at in range(0, len(batch), ROWS):
+                    texts = batch.slice(at, ROWS).to_pylist()
+                    ids = encoder.encode(texts)
+                    yield pa.StructArray.from_arrays([ids, token_starts(texts, ids, lengths)], ["ids", "starts"])
+            pa.default_memory_pool().release_unused()
 
-        return starts(text, ids)
+        return encode(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes of an id list; a character split over tokens is whole again. NULL gives no bytes.
@@ -195,8 +208,8 @@ def default_ranks_path(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
 def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """``docs`` with ``token_ids`` and ``token_starts`` of ``text``; columns of these names are replaced."""
     bpe = ByteBpe(docs.sparkSession, ranks_path or default_ranks_path())
-    coded = docs.withColumn("token_ids", bpe.encode(F.col("text")))
-    return coded.withColumn("token_starts", bpe.starts(F.col("text"), F.col("token_ids")))
+    coded = docs.withColumn("__coded", bpe.encode_with_starts(F.col("text")))
+    return coded.withColumns({"token_ids": F.col("__coded.ids"), "token_starts": F.col("__coded.starts")}).drop("__coded")
 
 
 def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
