@@ -173,3 +173,8 @@ def test_vectors_to_score_use_the_labelled_weights(spark, sf001):
     assert set(ours) == set(stock)
     for visit, features in stock.items():
         np.testing.assert_allclose(ours[visit], features, rtol=1e-12, atol=1e-12)
+
+
+def test_rollup_moves_clicks_twice(spark, sf001):
+    plan = sessions.session_rollup_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2

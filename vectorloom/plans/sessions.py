@@ -99,11 +99,12 @@ def user_word_counts(sessions: DataFrame) -> DataFrame:
     kind 'a' / 'b' are words of the two action bags; 'd' rows carry a device
     and the user's clicks on it. The log is read once and equal clicks of a
     user are counted on each mapper before any text is built, so the size is
-    bounded by the distinct clicks per user, not by their number.
+    bounded by the distinct clicks per user, not by their number. These are
+    then brought together by user once, which serves every later grouping.
     """
     bucketed = bucketize(sessions, "secs_elapsed", "__bucket", DURATION_EDGES)
     clicks = bucketed.groupBy("user_id", *ACTION_COLS, "__bucket", "device_type").agg(F.count(F.lit(1)).alias("n"))
-    tokens = action_tokens(clicks)
+    tokens = action_tokens(clicks.repartition("user_id"))
     device = F.array(F.struct(F.lit(KIND_DEVICE).alias("kind"), F.col("device_type").alias("word")))
     entries = F.concat(
         _entries(KIND_ACTION, F.col("token_a")),
