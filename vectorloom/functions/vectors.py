@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,30 @@ def dense_from_entries(entries: Column, width: int) -> Column:
     return F.concat(F.flatten(pieces), F.array_repeat(F.lit(0.0), F.lit(width - 1) - last))
 
 
+def vector_width(width: int) -> dict:
+    """Column metadata that tells ML stages the width of a vector column, so they need not look at its rows."""
+    return {"ml_attr": {"num_attrs": width}}
+
+
+def vector_from_entries(entries: Column, width: int) -> Column:
+    """An ML vector from ``array<struct<slot, value>>`` with unique slots, sparse when that is smaller.
+
+    A sparse vector costs as much as its entries, whatever the width.
+    """
+
+    @F.arrow_udf(VectorUDT())
+    def as_vector(fields: pa.Array) -> pa.Array:
+        return fields
+
+    def fields(kind: int, size: Column, indices: Column, values: Column) -> Column:
+        return F.struct(F.lit(kind).cast("tinyint").alias("type"), size.alias("size"), indices.alias("indices"), values.alias("values"))
+
+    e = F.sort_array(F.filter(entries, lambda x: x["slot"].isNotNull() & (x["value"] != 0.0)))
+    sparse = fields(0, F.lit(width), F.transform(e, lambda x: x["slot"].cast("int")), F.transform(e, lambda x: x["value"].cast("double")))
+    dense = fields(1, F.lit(None).cast("int"), F.lit(None).cast("array<int>"), dense_from_entries(entries, width))
+    return as_vector(F.when(1.5 * (F.size(e) + 1) < width, sparse).otherwise(dense))
+
+
 def compress(df: DataFrame, dense_array_col: str, out: str) -> DataFrame:
     """Turn an array<double> column into an ML vector, sparse when that is smaller."""
     tmp = f"__{out}_dense"
@@ -94,5 +120,4 @@ def vectors_from_blocks(
         F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "value"))).alias("__entries"),
         *[F.max(c).alias(c) for c in carry],
     )
-    dense = per_key.select(*key_cols, *carry, dense_from_entries(F.col("__entries"), offset).alias("__dense"))
-    return compress(dense, "__dense", out).drop("__dense")
+    return per_key.select(*key_cols, *carry, vector_from_entries(F.col("__entries"), offset).alias(out, metadata=vector_width(offset)))

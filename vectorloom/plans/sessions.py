@@ -24,9 +24,7 @@ from pyspark.sql import functions as F
 
 from vectorloom.functions.aggregates import bag_from_entries
 from vectorloom.functions.scalar import UNKNOWN_MARKER, delete_commas, replace_value, words
-from pyspark.ml.functions import array_to_vector
-
-from vectorloom.functions.vectors import compress_vector, vector_entries, vectors_from_blocks
+from vectorloom.functions.vectors import compress_vector, vector_entries, vector_from_entries, vector_width, vectors_from_blocks
 from vectorloom.operators.features import DURATION_EDGES, bucketize, l2_normalize
 from vectorloom.operators.text import (
     apply_idf,
@@ -241,9 +239,9 @@ def hash_encode_columns(profiles: DataFrame, attributes=PROFILE_ATTRIBUTES) -> D
 
 def fill_null_vector(df: DataFrame, col: str, width: int) -> DataFrame:
     """Replace a NULL vector by an all-zero one of ``width`` slots (stored sparse)."""
-    zero = array_to_vector(F.array_repeat(F.lit(0.0), width))
+    zero = vector_from_entries(F.array().cast("array<struct<slot: int, value: double>>"), width)
     tmp = f"__{col}_filled"
-    filled = df.withColumn(tmp, F.coalesce(F.col(col), zero))
+    filled = df.withColumn(tmp, F.coalesce(F.col(col), zero)).withMetadata(tmp, vector_width(width))
     return compress_vector(filled, tmp, col)
 
 
