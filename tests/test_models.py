@@ -3,12 +3,14 @@
 import inspect
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from vectorloom.operators import metrics
+from vectorloom.operators.logistic import Rows
 from vectorloom.operators.models import one_vs_rest, one_vs_rest_sweep, random_forest
 from vectorloom.operators.relational import signed_pivot_vector
 from vectorloom.operators.sampling import random_split
@@ -152,3 +154,16 @@ def test_polynomial_sweep_fits_as_long_as_other_jobs(spark, monkeypatch):
         with pytest.raises(InterruptedError):
             tuning.polynomial_sweep(spark, "", (degree,))
     assert steps == [100, 100]
+
+
+@pytest.mark.parametrize("width", [5, 70_000])
+def test_sums_over_sparse_rows(width):
+    draw = np.random.default_rng(1)
+    sizes = np.array([0, 3, 1, 0, 4, 3] * 20)
+    slots, values = draw.integers(0, width, sizes.sum()).astype(np.int32), draw.random(sizes.sum())
+    rows = Rows(slots, values, np.cumsum(sizes) - sizes)
+    dense = np.zeros((len(sizes), width))
+    np.add.at(dense, (rows.row, slots), values)
+    weights, factors = draw.random((3, width)), draw.random((3, len(sizes)))
+    assert np.allclose(rows.times(weights), weights @ dense.T)
+    assert np.allclose(rows.weighted_sum(factors, width), factors @ dense)
