@@ -167,3 +167,10 @@ def test_sums_over_sparse_rows(width):
     weights, factors = draw.random((3, width)), draw.random((3, len(sizes)))
     assert np.allclose(rows.times(weights), weights @ dense.T)
     assert np.allclose(rows.weighted_sum(factors, width), factors @ dense)
+
+
+def test_products_are_built_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(tuning, "materialize", lambda df, name: df)
+    table = spark.createDataFrame([(k, Vectors.dense([k, 1.0])) for k in range(9)], ["id", "features"])
+    plan = tuning.with_products(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("ArrowEvalPython") < plan.index("Exchange")  # the rows are dealt out first
