@@ -32,3 +32,8 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_filter_reaches_the_scan(spark, sf001):
     plan = _plan(exploration.known_department_lines(spark, sf001))
     assert "PushedFilters: [IsNotNull(department_description), Not(EqualTo(department_description,NULL))]" in plan
+
+
+def test_session_vectors_need_no_move_or_cache_of_words(spark, sf001):
+    plan = _plan(sessions.session_vectors(spark, read_table(spark, sf001, "web_sessions")).vectors)
+    assert "Exchange" not in plan and "InMemoryTableScan" not in plan

@@ -37,14 +37,6 @@ def compress(df: DataFrame, dense_array_col: str, out: str) -> DataFrame:
     return assembled.drop(tmp)
 
 
-def compress_vector(df: DataFrame, vector_col: str, out: str) -> DataFrame:
-    """Re-store a vector column sparse when that is smaller, as ``out``
-    (``vector_col`` is dropped; ``out`` may be the same name)."""
-    tmp = f"__{out}_compressed"
-    assembled = VectorAssembler(inputCols=[vector_col], outputCol=tmp).transform(df)
-    return assembled.drop(vector_col).drop(out).withColumnRenamed(tmp, out)
-
-
 def vector_entries(vec: Column) -> Column:
     """Non-zero ``(slot, value)`` structs of an ML vector, dense or sparse."""
     u = F.unwrap_udt(vec)

@@ -106,19 +106,34 @@ def bag_token_counts(word_counts: DataFrame, keys: Sequence[str], last_words: Da
     )
     if last_words is None:
         last_words = word_counts.groupBy(*keys).agg(F.max("word").alias("last_word"))
-    last = F.col("last_word")
+    correction = last_words.select(*keys, F.lit("").alias("token"), _empty_tokens(F.col("last_word")).alias("n")).where(F.col("n") != 0)
+    return pieces.unionByName(correction)
+
+
+def bag_tokens(entries: Column) -> Column:
+    """``array<struct<token, n>>`` equal to tokenising the sorted bag text of ``(word, n)`` entries.
+
+    The same rules as in :func:`bag_token_counts`, for a bag whose distinct words are at hand in one row.
+    """
+    pieces = F.flatten(
+        F.transform(
+            entries,
+            lambda e: F.transform(F.split(F.lower(e["word"]), WS, -1), lambda t: F.struct(t.alias("token"), e["n"].cast("long").alias("n"))),
+        )
+    )
+    return F.concat(pieces, F.array(F.struct(F.lit("").alias("token"), _empty_tokens(F.array_max(entries)["word"]).alias("n"))))
+
+
+def _empty_tokens(last: Column) -> Column:
+    """Empty tokens that a bag text has beyond those of its words; ``last`` is its greatest word, NULL for an empty bag."""
     rtrimmed = F.regexp_replace(last, r"\s+\z", "")
-    correction = last_words.select(
-        *keys,
-        F.lit("").alias("token"),
+    return (
         F.when(last.isNull(), F.lit(1))
-        # The whole bag is white space and has no token: slot_counts drops negative counts.
+        # The whole bag is white space and has no token: negative counts are dropped later.
         .when(rtrimmed == F.lit(""), F.lit(-(1 << 50)))
         .otherwise(-(F.length(last) - F.length(rtrimmed)))
         .cast("long")
-        .alias("n"),
-    ).where(F.col("n") != 0)
-    return pieces.unionByName(correction)
+    )
 
 
 def slot_counts(token_counts: DataFrame, keys: Sequence[str], width: int) -> DataFrame:

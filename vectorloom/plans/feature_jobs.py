@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vectorloom.functions.vectors import vector_entries
+from vectorloom.functions.vectors import compress, dense_from_entries, vector_entries
 from vectorloom.operators import features, text
 from vectorloom.operators.sampling import random_split
 from vectorloom.plans import baskets, sessions
@@ -84,18 +84,10 @@ def action_bag_tfidf(spark: SparkSession, data_dir: str, width: int = 2000, use_
     stock hashing and IDF stages, but computed from per-user word counts, so
     a user with a very large bag never becomes one huge text.
     """
-    from vectorloom.functions.vectors import vectors_from_blocks
-    from vectorloom.operators.text import apply_idf, bag_token_counts, idf_weights, slot_counts
-
-    counts = sessions.user_word_counts(read_table(spark, data_dir, "web_sessions")).persist()
-    keys = sessions.user_keys(counts).persist()
-    n_users = keys.count()
-    words = counts.where(F.col("kind") == sessions.KIND_ACTION).select("user_id", "word", "n")
-    tokens = bag_token_counts(words, ["user_id"], keys.select("user_id", F.col("last_a").alias("last_word")))
-    tf = slot_counts(tokens, ["user_id"], width)
-    if use_idf:
-        tf = apply_idf(tf, idf_weights(spark, tf, n_users, width))
-    return vectors_from_blocks(keys.select("user_id"), ["user_id"], [(tf.withColumnRenamed("tf", "value"), width)], "v")
+    counts = sessions.user_word_counts(read_table(spark, data_dir, "web_sessions"))
+    users = sessions.user_slots(counts, (sessions.KIND_ACTION,), width)
+    slots = sessions.weighted_slots(sessions.slot_weights(users, users.count(), width)) if use_idf else F.col("slots")
+    return compress(users.select("user_id", dense_from_entries(slots, width).alias("__dense")), "__dense", "v").drop("__dense")
 
 
 def action_bag_tfidf_stock(spark: SparkSession, data_dir: str, width: int = 2000, use_idf: bool = True) -> DataFrame:

@@ -15,8 +15,10 @@ L2-normalised. Profile vector (4183 slots): eight hashed attributes
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF, Tokenizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -24,18 +26,10 @@ from pyspark.sql import functions as F
 
 from vectorloom.functions.aggregates import bag_from_entries
 from vectorloom.functions.scalar import UNKNOWN_MARKER, delete_commas, replace_value, words
-from pyspark.ml.functions import array_to_vector
-
-from vectorloom.functions.vectors import compress_vector, vector_entries, vectors_from_blocks
+from vectorloom.functions.vectors import compress, dense_from_entries, vector_entries
 from vectorloom.operators.features import DURATION_EDGES, bucketize, l2_normalize
-from vectorloom.operators.text import (
-    apply_idf,
-    bag_token_counts,
-    idf_weights,
-    slot_counts,
-    tokens_expr,
-)
-from vectorloom.session import input_version, job_dir, read_table
+from vectorloom.operators.text import bag_tokens, hash_slots, hashing_tf, idf_weights, tokens_expr
+from vectorloom.session import input_version, job_dir, materialize, read_table
 from vectorloom.sources.files import csv_sink, parquet_sink, persisted_lookup
 
 ACTION_COLS = ("action", "action_type", "action_detail")
@@ -137,19 +131,42 @@ def session_rollup(sessions: DataFrame) -> DataFrame:
     return rollup_from_counts(user_word_counts(sessions))
 
 
-def user_keys(counts: DataFrame) -> DataFrame:
-    """``(user_id, device, count, last_a, last_b)`` per user, without the bags.
+def _tokens_from(start: int, bag) -> F.Column:
+    return F.transform(bag_tokens(bag), lambda t: F.struct(F.lit(start).alias("start"), t["token"].alias("token"), t["n"].alias("n")))
+
+
+def user_slots(counts: DataFrame, kinds: Sequence[str], width: int = ACTION_WIDTH) -> DataFrame:
+    """``(user_id, device, count, slots)`` per user: term counts of the bags of ``kinds``, ``width`` slots for each.
 
-    ``last_a`` / ``last_b`` are the greatest word of each bag (NULL when
-    empty), which is all the tokenizer needs to know about the bag's end.
+    ``slots`` holds ``(slot, value)`` structs; a bag's slots start where those
+    of the bag before end. :func:`user_word_counts` leaves each user's words
+    together, so nothing is moved between tasks here. The table is written
+    once, as the weights are fitted on it before they are applied to it.
     """
-    kind = F.col("kind")
-    return counts.groupBy("user_id").agg(
-        F.max(F.when(kind == KIND_DEVICE, F.col("word"))).alias("device"),
-        F.sum(F.when(kind == KIND_DEVICE, F.col("n"))).cast("long").alias("count"),
-        F.max(F.when(kind == KIND_ACTION, F.col("word"))).alias("last_a"),
-        F.max(F.when(kind == KIND_ACTION_WO_BUCKET, F.col("word"))).alias("last_b"),
+    is_user_row = F.col("kind") == KIND_DEVICE
+    users = counts.groupBy("user_id").agg(
+        F.max(F.when(is_user_row, F.col("word"))).alias("device"),
+        F.sum(F.when(is_user_row, F.col("n"))).cast("long").alias("count"),
+        *[_kind_entries(kind).alias(f"bag_{kind}") for kind in kinds],
     )
+    tokens = F.concat(*[_tokens_from(k * width, F.col(f"bag_{kind}")) for k, kind in enumerate(kinds)])
+    user = ["user_id", "device", "count"]
+    hashed = hash_slots(users.select(*user, F.explode(tokens).alias("t")).select(*user, "t.*"), "token", width)
+    sums = hashed.groupBy(*user, (F.col("start") + F.col("slot")).alias("slot")).agg(F.sum("n").cast("double").alias("value"))
+    present = F.when(F.col("value") > 0, F.struct("slot", "value"))
+    return materialize(sums.groupBy(*user).agg(F.collect_list(present).alias("slots")), "user_slots")
+
+
+def slot_weights(users: DataFrame, n_users: int, width: int) -> DataFrame:
+    """IDF weights ``(slot, df, weight)`` fitted on all rows of :func:`user_slots`."""
+    filled = users.select(F.explode("slots").alias("e")).select("e.slot", F.col("e.value").alias("tf"))
+    return idf_weights(users.sparkSession, filled, n_users, width)
+
+
+def weighted_slots(weights: DataFrame) -> F.Column:
+    """``slots`` times their weights, of which there is one per slot."""
+    by_slot = F.lit(np.array([r["weight"] for r in weights.orderBy("slot").collect()]))
+    return F.transform("slots", lambda e: F.struct(e["slot"].alias("slot"), (e["value"] * F.get(by_slot, e["slot"])).alias("value")))
 
 
 @dataclass
@@ -167,47 +184,22 @@ def session_vectors(spark: SparkSession, sessions: DataFrame) -> SessionVectors:
 
     Both IDF weightings are fitted on the whole roll-up (N = users).
     """
-    counts = user_word_counts(sessions).persist()
-    keys = user_keys(counts).persist()
-    n_users = keys.count()
-
-    bag_words = counts.where(F.col("kind").isin(KIND_ACTION, KIND_ACTION_WO_BUCKET))
-    last_words = keys.select(
-        "user_id",
-        F.explode(
-            F.array(
-                F.struct(F.lit(KIND_ACTION).alias("kind"), F.col("last_a").alias("last_word")),
-                F.struct(F.lit(KIND_ACTION_WO_BUCKET).alias("kind"), F.col("last_b").alias("last_word")),
-            )
-        ).alias("l"),
-    ).select("user_id", "l.kind", "l.last_word")
-    bag_tokens = bag_token_counts(bag_words, ["user_id", "kind"], last_words)
-    bag_tf = slot_counts(bag_tokens, ["user_id", "kind"], ACTION_WIDTH).persist()
-
-    w_a = idf_weights(spark, bag_tf.where(F.col("kind") == KIND_ACTION), n_users, ACTION_WIDTH).persist()
-    w_b = idf_weights(spark, bag_tf.where(F.col("kind") == KIND_ACTION_WO_BUCKET), n_users, ACTION_WIDTH).persist()
-    tfidf_a = apply_idf(bag_tf.where(F.col("kind") == KIND_ACTION), w_a)
-    tfidf_b = apply_idf(bag_tf.where(F.col("kind") == KIND_ACTION_WO_BUCKET), w_b)
-
-    device_tokens = keys.select(
-        "user_id", F.lit(KIND_DEVICE).alias("kind"), F.explode(tokens_expr(F.col("device"))).alias("token"), F.lit(1).cast("long").alias("n")
-    )
-    device_tf = slot_counts(device_tokens, ["user_id", "kind"], DEVICE_WIDTH)
-
-    count_slot = keys.select("user_id", F.lit(0).alias("slot"), F.col("count").cast("double").alias("value"))
-    vectors = vectors_from_blocks(
-        keys.select("user_id"),
-        ["user_id"],
-        [
-            (tfidf_a.withColumnRenamed("tf", "value"), ACTION_WIDTH),
-            (tfidf_b.withColumnRenamed("tf", "value"), ACTION_WIDTH),
-            (device_tf.withColumnRenamed("tf", "value"), DEVICE_WIDTH),
-            (count_slot, 1),
-        ],
-        "session_features",
+    users = user_slots(user_word_counts(sessions), (KIND_ACTION, KIND_ACTION_WO_BUCKET))
+    n_users = users.count()
+    weights = slot_weights(users, n_users, 2 * ACTION_WIDTH).persist()
+    tokens = F.coalesce(tokens_expr(F.col("device")), F.array().cast("array<string>"))
+    devices = hashing_tf(users.withColumn("__tokens", tokens), "__tokens", "__device", DEVICE_WIDTH)
+    after = lambda slot, value: F.struct((slot + 2 * ACTION_WIDTH).cast("int").alias("slot"), value.alias("value"))
+    entries = F.concat(
+        weighted_slots(weights),
+        F.transform(vector_entries(F.col("__device")), lambda e: after(e["slot"], e["value"])),
+        F.array(after(F.lit(DEVICE_WIDTH), F.col("count").cast("double"))),
     )
+    dense = devices.select("user_id", dense_from_entries(entries, SESSION_WIDTH).alias("__dense"))
+    vectors = compress(dense, "__dense", "session_features").drop("__dense")
     vectors = l2_normalize(vectors, "session_features", "scaled_session_features")
-    return SessionVectors(vectors, w_a, w_b, n_users)
+    without_bucket = weights.where(F.col("slot") >= ACTION_WIDTH).withColumn("slot", F.col("slot") - ACTION_WIDTH)
+    return SessionVectors(vectors, weights.where(F.col("slot") < ACTION_WIDTH), without_bucket, n_users)
 
 
 def hashed_attribute_stages(attributes=PROFILE_ATTRIBUTES) -> list:
@@ -240,11 +232,13 @@ def hash_encode_columns(profiles: DataFrame, attributes=PROFILE_ATTRIBUTES) -> D
 
 
 def fill_null_vector(df: DataFrame, col: str, width: int) -> DataFrame:
-    """Replace a NULL vector by an all-zero one of ``width`` slots (stored sparse)."""
-    zero = array_to_vector(F.array_repeat(F.lit(0.0), width))
-    tmp = f"__{col}_filled"
-    filled = df.withColumn(tmp, F.coalesce(F.col(col), zero))
-    return compress_vector(filled, tmp, col)
+    """Replace a NULL vector by an all-zero one of ``width`` slots (stored sparse).
+
+    The zeros are built once and shared by all rows.
+    """
+    zeros = df.sparkSession.range(1).select(F.array_repeat(F.lit(0.0), width).alias("__zeros"))
+    zero = compress(zeros, "__zeros", "__zero").select("__zero")
+    return df.crossJoin(F.broadcast(zero)).withColumn(col, F.coalesce(F.col(col), F.col("__zero"))).drop("__zero")
 
 
 def profile_vectors(profiles: DataFrame, scaled_sessions: DataFrame) -> DataFrame:
