@@ -2,6 +2,8 @@
 
 import inspect
 import math
+import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -14,7 +16,7 @@ from vectorloom.operators.logistic import Rows
 from vectorloom.operators.models import one_vs_rest, one_vs_rest_sweep, random_forest
 from vectorloom.operators.relational import signed_pivot_vector
 from vectorloom.operators.sampling import random_split
-from vectorloom.plans import tuning
+from vectorloom.plans import tuning, visit_analysis
 
 
 def test_split_ignores_partitioning(spark):
@@ -174,3 +176,19 @@ def test_products_are_built_in_small_parts(spark, monkeypatch):
     table = spark.createDataFrame([(k, Vectors.dense([k, 1.0])) for k in range(9)], ["id", "features"])
     plan = tuning.with_products(table)._jdf.queryExecution().executedPlan().toString()
     assert plan.index("ArrowEvalPython") < plan.index("Exchange")  # the rows are dealt out first
+
+
+def test_frequent_sets(spark):
+    """All sets of made-up baskets against counting each one by itself."""
+    draw = random.Random(5)
+    baskets = [sorted({name for name in "ABCDEFé" if draw.random() < 0.5}) for _ in range(200)]
+    expected = {}
+    for basket in baskets:
+        for size in range(1, len(basket) + 1):
+            for items in combinations(basket, size):
+                expected[items] = expected.get(items, 0) + 1
+    table = spark.createDataFrame([(b,) for b in baskets], "items array<string>").repartition(3)
+    for least in (1, 20, 300):
+        found = visit_analysis.frequent_sets(table, least)
+        assert len(found) == len({tuple(items) for items, _ in found})
+        assert {tuple(items): n for items, n in found} == {items: n for items, n in expected.items() if n >= least}
