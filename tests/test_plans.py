@@ -37,3 +37,15 @@ def test_filter_reaches_the_scan(spark, sf001):
 def test_session_vectors_need_no_move_or_cache_of_words(spark, sf001):
     plan = _plan(sessions.session_vectors(spark, read_table(spark, sf001, "web_sessions")).vectors)
     assert "Exchange" not in plan and "InMemoryTableScan" not in plan
+
+
+def test_vectors_are_joined_to_profiles_unsorted(spark, sf001):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    vectors = sessions.saved_session_vectors(spark, sf001)
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = _plan(sessions.profile_vectors(read_table(spark, sf001, "user_profiles"), vectors))
+    finally:
+        spark.conf.set(threshold, before)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

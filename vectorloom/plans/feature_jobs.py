@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vectorloom.functions.vectors import compress, dense_from_entries, vector_entries
+from vectorloom.functions.vectors import vector_entries
 from vectorloom.operators import features, text
 from vectorloom.operators.sampling import random_split
 from vectorloom.plans import baskets, sessions
@@ -81,13 +81,13 @@ def action_bag_tfidf(spark: SparkSession, data_dir: str, width: int = 2000, use_
     """TF (or TF-IDF) of each user's action bag at ``width`` slots.
 
     Equal to tokenising the roll-up's ``agg_action`` text and applying the
-    stock hashing and IDF stages, but computed from per-user word counts, so
+    stock hashing and IDF stages, but computed from per-user slot counts, so
     a user with a very large bag never becomes one huge text.
     """
-    counts = sessions.user_word_counts(read_table(spark, data_dir, "web_sessions"))
-    users = sessions.user_slots(counts, (sessions.KIND_ACTION,), width)
-    slots = sessions.weighted_slots(sessions.slot_weights(users, users.count(), width)) if use_idf else F.col("slots")
-    return compress(users.select("user_id", dense_from_entries(slots, width).alias("__dense")), "__dense", "v").drop("__dense")
+    users = sessions.user_slots(read_table(spark, data_dir, "web_sessions"), (sessions.KIND_ACTION,), width)
+    if use_idf:
+        users = sessions.weighted_slots(users, sessions.slot_weights(users, users.count(), width), "__weighted")
+    return features.assemble(users, ["__weighted" if use_idf else "tf"], "v").select("user_id", "v")
 
 
 def action_bag_tfidf_stock(spark: SparkSession, data_dir: str, width: int = 2000, use_idf: bool = True) -> DataFrame:
