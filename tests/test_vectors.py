@@ -5,7 +5,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF, IDF, Normalizer, Tokenizer, VectorAssembler
 from pyspark.sql import functions as F
 
-from vectorloom.plans import baskets, sessions
+from vectorloom.plans import baskets, feature_jobs, sessions
 from vectorloom.session import read_table
 
 
@@ -178,3 +178,33 @@ def test_vectors_to_score_use_the_labelled_weights(spark, sf001):
 def test_rollup_moves_clicks_twice(spark, sf001):
     plan = sessions.session_rollup_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+CLICK = "user_id string, action string, action_type string, action_detail string, device_type string, secs_elapsed double"
+
+
+def test_clicks_are_hashed_once_for_all_users(spark):
+    rows = [(f"u{k % 7}", "show", "view", "p" if k % 2 else "q", "Phone", 30.0) for k in range(70)]
+    clicks = spark.createDataFrame(rows, CLICK).select("user_id", F.struct("action", "action_type", "action_detail", F.lit(1).alias("bucket")).alias("click"))
+    found = sessions.click_entries(clicks, ("a", "b"), 100)
+    assert found.count() == 2
+
+
+def test_action_bags_with_white_space_equal_stock_stages(spark, tmp_path):
+    """Made-up clicks: bags that are empty or whose greatest word ends in white space."""
+    rows = [
+        ("none", None, "view", "p", "Phone", 1.0),
+        ("tab", "show", "view", "Z\t\t Q", "Phone", 1.0),
+        ("tab", "show", None, "\t", "Tablet", None),
+        ("inner", "show", "a\t\tb", "x\t zz", "Phone", 70.0),
+        ("inner", "show", "a\t\tb", "x\t zz", "Phone", 70.0),
+        ("comma", ",", ",", "-unknown-", "Phone", 5.0),
+        (None, "show", "view", "y\n B", "Phone", 5.0),
+    ]
+    spark.createDataFrame(rows, CLICK).write.parquet(str(tmp_path / "web_sessions.parquet"))
+    for use_idf in (True, False):
+        ours = {r["user_id"]: r["v"].toArray() for r in feature_jobs.action_bag_tfidf(spark, str(tmp_path), 50, use_idf).collect()}
+        stock = {r["user_id"]: r["v"].toArray() for r in feature_jobs.action_bag_tfidf_stock(spark, str(tmp_path), 50, use_idf).collect()}
+        assert set(ours) == set(stock) == {r[0] for r in rows}
+        for user, v in stock.items():
+            np.testing.assert_allclose(ours[user], v, rtol=1e-12, atol=1e-12)
