@@ -49,3 +49,8 @@ def test_vectors_are_joined_to_profiles_unsorted(spark, sf001):
     finally:
         spark.conf.set(threshold, before)
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_visit_vectors_read_receipt_lines_once(spark, sf001):
+    plan = _plan(baskets.basket_features_unlabelled_job(spark, sf001))
+    assert "visit_word_counts" in plan and "department_description" not in plan
