@@ -6,13 +6,14 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from vectorloom.operators import metrics
-from vectorloom.operators.logistic import Rows
+from vectorloom.operators.logistic import Block, Rows
 from vectorloom.operators.models import one_vs_rest, one_vs_rest_sweep, random_forest
 from vectorloom.operators.relational import signed_pivot_vector
 from vectorloom.operators.sampling import random_split
@@ -171,6 +172,23 @@ def test_sums_over_sparse_rows(width):
     assert np.allclose(rows.weighted_sum(factors, width), factors @ dense)
 
 
+@pytest.mark.parametrize("models", [3, 50])
+def test_packed_rows_give_the_same_sums(models):
+    draw = np.random.default_rng(2)
+    dense = np.where(draw.random((60, 30)) < 0.3, draw.random((60, 30)), 0)
+    row, slots = np.nonzero(dense)
+    sizes = np.bincount(row, minlength=60)
+    rows = Rows(slots.astype(np.int32), dense[row, slots], np.cumsum(sizes) - sizes)
+    order = np.array([-1, *draw.permutation(29)], np.int32)  # no model learns from the first slot
+    columns = Block.pack(rows, np.arange(60), np.ones((60, 2)), order, 8)
+    [block] = Block.read(pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in columns], list("abcdefg")), 8)
+    known = dense[:, 1:][:, np.argsort(order[1:])]
+    weights, factors = draw.random((models, 29)), draw.random((models, 60))
+    assert np.allclose(block.times(weights), weights @ known.T)
+    assert np.allclose(block.weighted_sum(factors, 29), factors @ known)
+    assert block.labels.tolist() == list(range(60)) and block.used.shape == (60, 2)
+
+
 def test_products_are_built_in_small_parts(spark, monkeypatch):
     monkeypatch.setattr(tuning, "materialize", lambda df, name: df)
     table = spark.createDataFrame([(k, Vectors.dense([k, 1.0])) for k in range(9)], ["id", "features"])
