@@ -190,6 +190,24 @@ def test_clicks_are_hashed_once_for_all_users(spark):
     assert found.count() == 2
 
 
+def test_common_clicks_are_not_moved_to_their_entries(spark):
+    """However large the table of clicks is, only uses of rare ones meet their entries in a shuffle."""
+    rows = [(k, ("show", None if k % 2 else "view", f"p{k if k > 90 else 0}", 1)) for k in range(100)]
+    clicks = spark.createDataFrame(rows, "id long, click struct<action: string, action_type: string, action_detail: string, bucket: int>")
+    known = sessions.click_entries(clicks, ("a", "b"), 100).persist()
+    entries = {r["click"]: r["entries"] for r in known.collect()}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for common, merged in ((0, 1), (2, 1), (50, 0)):
+            found = sessions.with_entries(clicks, known, common)
+            assert sorted((r["id"], r["entries"]) for r in found.collect()) == sorted((r["id"], entries[r["click"]]) for r in clicks.collect())
+            plan = found._jdf.queryExecution().sparkPlan().toString()
+            assert plan.count("SortMergeJoin") == merged and "BroadcastHashJoin" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_action_bags_with_white_space_equal_stock_stages(spark, tmp_path):
     """Made-up clicks: bags that are empty or whose greatest word ends in white space."""
     rows = [
